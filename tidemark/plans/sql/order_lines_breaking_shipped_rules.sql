@@ -5,7 +5,7 @@ SELECT * FROM (
                CASE WHEN order_id IS NULL THEN 'has_order_id' END,
                CASE WHEN unit_price IS NULL THEN 'has_unit_price' END,
                CASE WHEN NOT COALESCE(quantity > 0, FALSE) THEN 'positive_quantity' END
-           ], x -> x IS NOT NULL)) AS broken_rules
+           ], lambda x: x IS NOT NULL)) AS broken_rules
     FROM lines
 ) flagged
 WHERE LEN(broken_rules) > 0
