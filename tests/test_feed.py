@@ -6,7 +6,8 @@ from hypothesis import strategies as st
 
 from tests.helpers import change, rows, tables, write_source
 from tidemark.plans import customers, feed
-from tidemark.plans.feed import count_overtaking
+from tidemark.functions import overtaking
+from tidemark.functions.overtaking import count_overtaking
 
 
 def brute(seq, landed):
@@ -27,7 +28,7 @@ def test_large_group_uses_the_tree(monkeypatch):
     rnd = np.random.default_rng(1)
     seq = rnd.permutation(3000)
     landed = rnd.integers(0, 400, 3000)
-    monkeypatch.setattr(feed, "PAIRWISE_LIMIT", 10)
+    monkeypatch.setattr(overtaking, "PAIRWISE_LIMIT", 10)
     assert (count_overtaking(seq, landed) == brute(seq, landed)).all()
 
 

@@ -110,8 +110,10 @@ def sequence_changes(events: DataFrame, spec: ChangeSpec,
     if hot is not None:
         # The last event of a hot key's block links to the first event of the next
         # non-empty block of that key.
-        firsts = (grouped.groupBy(*keys, BLOCK).agg(F.min(seq).alias("_first"))
-                  .join(F.broadcast(hot.frame.select(*keys)), keys, "left_semi"))
+        # Aggregated map-side from the blocked events, so only one row per block of
+        # a hot key is shuffled.
+        firsts = (ev.join(F.broadcast(hot.frame.select(*keys)), keys, "left_semi")
+                  .groupBy(*keys, BLOCK).agg(F.min(seq).alias("_first")))
         across = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(
             1, Window.unboundedFollowing)
         following = (hot.grid().join(F.broadcast(firsts), keys + [BLOCK], "left")
