@@ -43,3 +43,28 @@ def test_late_events_and_conflicts(spark, scratch):
     assert rows(feed.change_feed_conflicts(t)) == [("J", 4, 2)]
     assert rows(customers.deleted_customers(tables(spark, write_source(
         spark, f"{scratch}/b", changes=[e for e in events if e[0] != "J"])))) == [("L", 2, 1)]
+
+
+def test_hot_customer_split_matches_brute_force(spark, scratch):
+    from tidemark.operators.skew import SkewPolicy
+    rnd = np.random.default_rng(4)
+    events = []
+    for key, n in [("HOT", 400), ("K1", 30), ("K2", 5)]:
+        seqs = rnd.choice(10_000, n, replace=False)
+        hours = rnd.integers(0, 200, n)
+        events += [change(key, "A", "x", "UPDATE", int(s), landed=int(h))
+                   for s, h in zip(seqs, hours)]
+    events.append(events[3])
+    t = tables(spark, write_source(spark, scratch, changes=events))
+    want = []
+    for key in ["HOT", "K1", "K2"]:
+        mine = sorted({(e[4], e[5]) for e in events if e[0] == key})
+        seq = np.array([m[0] for m in mine])
+        landed = np.array([m[1].timestamp() for m in mine])
+        for s, c in zip(seq, brute(seq, landed)):
+            if c:
+                want.append((key, int(s), int(c)))
+    for skew in [SkewPolicy(enabled=False),
+                 SkewPolicy(rows_per_task=40, sample_fraction=1.0, max_blocks=64)]:
+        got = rows(feed.late_change_events(t, skew), "customer_id", "sequence_num", "overtaken")
+        assert got == want

@@ -17,12 +17,6 @@ LATE_COLUMNS = ["customer_id", "sequence_num", "operation", "landed_at"]
 PAIRWISE_LIMIT = 2048
 
 
-def _epoch_micros(values: pd.Series) -> np.ndarray:
-    if isinstance(values.dtype, pd.DatetimeTZDtype):
-        values = values.dt.tz_convert("UTC").dt.tz_localize(None)
-    return values.to_numpy(dtype="datetime64[us]").astype(np.int64)
-
-
 def count_overtaking(seq: np.ndarray, landed: np.ndarray) -> np.ndarray:
     """For each event: how many events with a higher sequence landed strictly earlier.
 
@@ -59,59 +53,50 @@ def count_overtaking(seq: np.ndarray, landed: np.ndarray) -> np.ndarray:
     return counts
 
 
-def _late_rows(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Late events of the customers in ``pdf``, which holds whole customers, each in
-    one contiguous run of rows."""
-    n = len(pdf)
-    keys = pdf["customer_id"].to_numpy()
-    seq = pdf["sequence_num"].to_numpy(np.int64)
-    landed = _epoch_micros(pdf["landed_at"])
-    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-    lens = np.diff(np.r_[starts, n])
-    counts = np.zeros(n, dtype=np.int64)
-    small = lens <= PAIRWISE_LIMIT
-    for s, length in zip(starts[~small], lens[~small]):
-        counts[s:s + length] = count_overtaking(seq[s:s + length], landed[s:s + length])
-    # All pairs within each small customer, a bounded number of pairs at a time.
-    s_starts, s_lens = starts[small], lens[small]
-    budget = 4_000_000
-    first = 0
-    while first < len(s_starts):
-        last = first + max(1, int(np.searchsorted(
-            np.cumsum(s_lens[first:].astype(np.int64) ** 2), budget, side="right")))
-        st, ln = s_starts[first:last], s_lens[first:last]
-        rows = np.concatenate([np.arange(a, a + b) for a, b in zip(st, ln)])
-        partners = np.repeat(ln, ln)
-        left = np.repeat(rows, partners)
-        base = np.repeat(np.repeat(st, ln), partners)
-        offs = np.arange(len(left)) - np.repeat(np.cumsum(partners) - partners, partners)
-        right = base + offs
-        hit = (seq[right] > seq[left]) & (landed[right] < landed[left])
-        counts += np.bincount(left[hit], minlength=n)
-        first = last
-    late = counts > 0
-    out = pdf.loc[late, LATE_COLUMNS].copy()
-    out["overtaken"] = counts[late]
+def _group_starts(pdf: pd.DataFrame, group_cols: list[str]) -> np.ndarray:
+    change = np.zeros(len(pdf), dtype=bool)
+    change[:1] = True
+    for c in group_cols:
+        v = pdf[c].to_numpy()
+        change[1:] |= v[1:] != v[:-1]
+    return np.flatnonzero(change)
+
+
+def _counts_per_group(pdf: pd.DataFrame, group_cols, seq_col, time_col, out_col):
+    seq = pdf[seq_col].to_numpy(np.int64)
+    times = pdf[time_col].to_numpy(np.int64)
+    starts = _group_starts(pdf, group_cols)
+    ends = np.r_[starts[1:], len(pdf)]
+    counts = np.zeros(len(pdf), dtype=np.int64)
+    for s, e in zip(starts, ends):
+        counts[s:e] = count_overtaking(seq[s:e], times[s:e])
+    out = pdf.copy()
+    out[out_col] = counts
     return out
 
 
-def late_in_partition(batches):
-    """Batches of one partition sorted by customer: hold back the last customer of each
-    batch until its rows are complete, so every customer is counted whole."""
-    carry = None
-    for pdf in batches:
-        if carry is not None:
-            pdf = pd.concat([carry, pdf], ignore_index=True)
-        if len(pdf) == 0:
-            continue
-        keys = pdf["customer_id"].to_numpy()
-        tail = len(keys) - int(np.argmax((keys != keys[-1])[::-1])) if (
-            keys != keys[-1]).any() else 0
-        carry = pdf.iloc[tail:].reset_index(drop=True)
-        if tail:
-            yield _late_rows(pdf.iloc[:tail].reset_index(drop=True))
-    if carry is not None and len(carry):
-        yield _late_rows(carry)
+def overtaking_counter(group_cols: list[str], seq_col: str, time_col: str, out_col: str):
+    """A ``mapInPandas`` function over partitions sorted by ``group_cols``: adds
+    ``out_col``, the number of rows of the same group with a higher ``seq_col`` and a
+    strictly lower integral ``time_col``. A group's rows may span batches; the last
+    group of each batch is held back until it is complete."""
+
+    def run(batches):
+        carry = None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if len(pdf) == 0:
+                continue
+            tail = int(_group_starts(pdf, group_cols)[-1])
+            carry = pdf.iloc[tail:].reset_index(drop=True)
+            if tail:
+                yield _counts_per_group(pdf.iloc[:tail].reset_index(drop=True),
+                                        group_cols, seq_col, time_col, out_col)
+        if carry is not None and len(carry):
+            yield _counts_per_group(carry, group_cols, seq_col, time_col, out_col)
+
+    return run
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
