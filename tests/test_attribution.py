@@ -94,3 +94,9 @@ def test_order_at_change_sequence_gets_the_new_version(spark, scratch):
     assert got == {1: ("Silver", 2), 2: (None, None)}
     shift = rows(attribution.tier_attribution_shift(t))
     assert shift == [(None, "Gold", 1, 1.0), ("Silver", "Gold", 1, 1.0)]
+
+
+def test_tier_transitions_on_seed(spark, scratch):
+    from tidemark.plans.customers import tier_transitions
+    t = tables(spark, write_source(spark, scratch, SEED_ORDERS, SEED_CHANGES))
+    assert rows(tier_transitions(t)) == [("Silver", "Gold", 2, 2), ("Silver", "Silver", 1, 1)]

@@ -153,3 +153,30 @@ def test_laws_hold_and_checker_finds_defects(spark):
     assert found == [("J", "bad_bounds", 4), ("J", "null_start", None),
                      ("K", "many_open", 3), ("K", "many_open", 7),
                      ("K", "overlap", 1), ("K", "overlap", 3), ("K", "overlap", 7)]
+
+
+def test_composite_keys_and_timestamp_sequence(spark):
+    from datetime import datetime, timezone
+
+    from tidemark.operators.scd2 import ChangeSpec
+
+    def at(day):
+        return datetime(2026, 1, day, tzinfo=timezone.utc)
+
+    spec = ChangeSpec(keys=("store", "sku"), sequence="changed_at", operation="op",
+                      columns=("price",), start="valid_from", end="valid_to")
+    events = spark.createDataFrame(
+        [("S1", "A", 10, "I", at(1), "feed-1"), ("S1", "A", 12, "U", at(5), "feed-2"),
+         ("S1", "B", 7, "I", at(2), "feed-1"), ("S2", "A", 9, "I", at(3), "feed-1"),
+         ("S1", "A", 12, "D", at(9), "feed-3"), ("S1", "A", 11, "U", at(3), "feed-3")],
+        "store string, sku string, price int, op string, changed_at timestamp, source string")
+    changes = sequence_changes(events, ChangeSpec(**{**spec.__dict__, "delete_value": "D"}))
+    got = rows(changes.history())
+    changes.check()
+    assert changes.history().columns == ["store", "sku", "price", "valid_from", "valid_to"]
+    def read(day):
+        return at(day).replace(tzinfo=None)
+
+    assert got == [("S1", "A", 10, read(1), read(3)), ("S1", "A", 11, read(3), read(5)),
+                   ("S1", "A", 12, read(5), read(9)), ("S1", "B", 7, read(2), None),
+                   ("S2", "A", 9, read(3), None)]

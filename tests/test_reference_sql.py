@@ -44,6 +44,7 @@ CASES = {
     "change_feed_conflicts": "conflicting_change_events",
     "late_change_events": "overtaken_change_events",
     "table_row_counts": "stage_row_counts",
+    "tier_transitions": "tier_moves",
 }
 
 

@@ -73,3 +73,20 @@ def customers_history_as_landed(t: RetailTables, landed_by: datetime) -> DataFra
     events = t.change_feed().filter(F.col("landed_at") <= F.lit(landed_by))
     return publish_history(t.store, events, name="customers_history_as_landed",
                            skew=t.skew)
+
+
+def tier_transitions(t: RetailTables) -> DataFrame:
+    """Moves between consecutive versions of a customer, per (from_tier, to_tier): the
+    number of moves and of customers making them. A version's successor is the one
+    starting where it ends, so a version closed by a delete has none. Found by an
+    equi-join on (customer, sequence) rather than a window, so a customer with many
+    versions spreads over many tasks. Null tiers are their own values; a move may keep
+    the tier (city changes, or updates changing nothing)."""
+    history = t.customers_history()
+    before = history.select("customer_id", F.col("tier").alias("from_tier"),
+                            F.col("__END_AT").alias("_at")).filter(F.col("_at").isNotNull())
+    after = history.select("customer_id", F.col("tier").alias("to_tier"),
+                           F.col("__START_AT").alias("_at"))
+    moves = before.join(after, ["customer_id", "_at"])
+    return moves.groupBy("from_tier", "to_tier").agg(
+        F.count(F.lit(1)).alias("moves"), F.count_distinct("customer_id").alias("customers"))

@@ -102,6 +102,10 @@ def deleted_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.deleted_customers(_tables(spark, source_dir))
 
 
+def tier_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.tier_transitions(_tables(spark, source_dir))
+
+
 def history_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.history_integrity_check(_tables(spark, source_dir))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tidemark.plans.retail import CUSTOMER_CHANGES, RetailTables
+from tidemark.plans.retail import CUSTOMER_CHANGES, RetailTables, run_branches
 from tidemark.sources.readers import source_table
 from tidemark.streaming.feed import register_change_feed
 from tidemark.streaming.history import IncrementalHistory
@@ -22,11 +22,14 @@ def update_history(t: RetailTables) -> DataFrame:
 def retail_refresh(t: RetailTables) -> DataFrame:
     """Bronze orders, silver orders, the customer history from the stream, then gold.
 
-    The order branch and the customer branch do not depend on each other; gold runs
-    after both. A failing stage raises, so the stages after it do not run, and every
-    table written before stays as it was. Returns the gold rows.
+    The order branch and the customer branch do not depend on each other and run
+    as concurrent jobs; gold runs after both. A failing stage raises, so the stages
+    after it do not run, and every table written before stays as it was. Returns the
+    gold rows.
     """
-    t.orders_raw()
-    t.orders_clean()
-    update_history(t)
+    def orders_branch():
+        t.orders_raw()
+        return t.orders_clean()
+
+    run_branches(orders_branch, lambda: update_history(t))
     return t.orders_curated()

@@ -17,6 +17,7 @@ each is computed once and a failed stage leaves the earlier tables as they were.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -152,6 +153,7 @@ class RetailTables:
 
     def orders_curated(self) -> DataFrame:
         def build():
+            run_branches(self.orders_clean, self.customers_history)
             attributed = attach_current(self.orders_clean(), self.customers_current(),
                                         ["customer_id"], ["tier"])
             gold = group_totals(attributed, ["tier"], amount="line_total",
@@ -160,6 +162,18 @@ class RetailTables:
         return self._once("orders_curated", build)
 
 
+def run_branches(*branches):
+    """Run independent stages at the same time as concurrent Spark jobs and return
+    their results; if any raises, the first error is raised once all have ended."""
+    with ThreadPoolExecutor(max_workers=len(branches)) as pool:
+        futures = [pool.submit(b) for b in branches]
+        errors = [f.exception() for f in futures]
+    for error in errors:
+        if error is not None:
+            raise error
+    return [f.result() for f in futures]
+
+
 def utc(text: str) -> datetime:
     """A UTC timestamp from 'YYYY-MM-DD[ HH:MM:SS]'."""
     fmt = "%Y-%m-%d %H:%M:%S" if " " in text else "%Y-%m-%d"
