@@ -16,6 +16,7 @@ each is computed once and a failed stage leaves the earlier tables as they were.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
@@ -98,6 +99,7 @@ class RetailTables:
         self.store = store
         self.skew = skew or SkewPolicy()
         self._done: dict[str, DataFrame] = {}
+        self._locks: dict[str, threading.Lock] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, source_dir: str, root: str | None = None,
@@ -108,8 +110,10 @@ class RetailTables:
         return cls(spark, source_dir, TableStore(spark, root), skew)
 
     def _once(self, name, build):
-        if name not in self._done:
-            self._done[name] = build()
+        """Build a stage once; concurrent callers of the same stage wait for it."""
+        with self._locks.setdefault(name, threading.Lock()):
+            if name not in self._done:
+                self._done[name] = build()
         return self._done[name]
 
     # -- sources ---------------------------------------------------------------
