@@ -1,4 +1,5 @@
-"""Builders of small source folders for the tests."""
+"""Builders of small source folders for the tests. All ids, cities, prices and change
+events here are made up for the tests."""
 
 from __future__ import annotations
 

@@ -150,6 +150,7 @@ def test_laws_hold_and_checker_finds_defects(spark):
          ("J", "A", "x", 4, 4), ("J", "A", "x", None, 9)],
         "customer_id string, tier string, city string, __START_AT bigint, __END_AT bigint")
     found = rows(integrity_violations(bad, CUSTOMER_CHANGES))
+    assert rows(integrity_violations(bad, CUSTOMER_CHANGES, skew=HOT)) == found
     assert found == [("J", "bad_bounds", 4), ("J", "null_start", None),
                      ("K", "many_open", 3), ("K", "many_open", 7),
                      ("K", "overlap", 1), ("K", "overlap", 3), ("K", "overlap", 7)]
@@ -180,3 +181,24 @@ def test_composite_keys_and_timestamp_sequence(spark):
     assert got == [("S1", "A", 10, read(1), read(3)), ("S1", "A", 11, read(3), read(5)),
                    ("S1", "A", 12, read(5), read(9)), ("S1", "B", 7, read(2), None),
                    ("S2", "A", 9, read(3), None)]
+
+
+def test_integrity_check_splits_hot_keys(spark):
+    rnd = random.Random(8)
+    versions = []
+    for key, n in [("HOT", 60), ("K", 5)]:
+        starts = sorted(rnd.sample(range(0, 2000), n))
+        for i, st_ in enumerate(starts):
+            end = starts[i + 1] if i + 1 < n else None
+            if rnd.random() < 0.15 and end is not None:
+                end += rnd.choice([30, 400])  # a defect: runs into later versions
+            versions.append((key, "A", "x", st_, end))
+    versions.append(("HOT", "A", "x", 5000, None))
+    hist = spark.createDataFrame(
+        versions, "customer_id string, tier string, city string, __START_AT bigint, "
+                  "__END_AT bigint")
+    plain = rows(integrity_violations(hist, CUSTOMER_CHANGES, skew=SkewPolicy(enabled=False)))
+    split = rows(integrity_violations(hist, CUSTOMER_CHANGES,
+                                      skew=SkewPolicy(rows_per_task=6, sample_fraction=1.0)))
+    assert plain == split
+    assert any(r[1] == "overlap" for r in plain) and any(r[1] == "many_open" for r in plain)

@@ -156,8 +156,8 @@ def version_counts(history: DataFrame, spec: ChangeSpec) -> DataFrame:
         F.max(F.when(F.col(spec.end).isNull(), 1).otherwise(0)).cast("int").alias("open"))
 
 
-def integrity_violations(history: DataFrame, spec: ChangeSpec,
-                         check_col: str = "check") -> DataFrame:
+def integrity_violations(history: DataFrame, spec: ChangeSpec, check_col: str = "check",
+                         skew: SkewPolicy | None = None) -> DataFrame:
     """Rows breaking the laws of a history, one row per violation and rule:
 
     * ``overlap``: the row's interval [start, end) meets another row of its key (a
@@ -165,26 +165,55 @@ def integrity_violations(history: DataFrame, spec: ChangeSpec,
     * ``many_open``: an open row of a key with more than one open row,
     * ``bad_bounds``: the end is not greater than the start,
     * ``null_start``: the start is null.
+
+    Rows sorted by start overlap another row exactly when an earlier row is open or
+    ends after their start, or when the next row starts before their end. Hot keys
+    are split into start blocks, with a per-block summary carried across blocks.
     """
+    skew = skew or SkewPolicy()
     keys, start, end = list(spec.keys), spec.start, spec.end
     s, e = F.col(start), F.col(end)
-    nonempty = s.isNotNull() & (e.isNull() | (e > s))
-    by_start = Window.partitionBy(*keys).orderBy(start, F.col(end).asc_nulls_last())
+    nonempty = history.filter(s.isNotNull() & (e.isNull() | (e > s))).select(*keys, start, end)
+    hot = None
+    if isinstance(history.schema[start].dataType, IntegralType):
+        hot = find_hot_keys(nonempty, keys, start, skew)
+    blocked = with_blocks(nonempty, hot, keys, start)
+    by_start = Window.partitionBy(*keys, BLOCK).orderBy(start, F.col(end).asc_nulls_last())
     before = by_start.rowsBetween(Window.unboundedPreceding, -1)
-    scanned = (history.filter(nonempty)
-               .select(*keys, start, end,
-                       F.max(F.when(e.isNull(), F.lit(True)).otherwise(F.lit(False)))
-                       .over(before).alias("_open_before"),
-                       F.max(e).over(before).alias("_max_end_before"),
-                       F.lead(start).over(by_start).alias("_next_start")))
+    scanned = blocked.select(
+        *keys, BLOCK, start, end,
+        F.max(e.isNull()).over(before).alias("_open_before"),
+        F.max(e).over(before).alias("_max_end_before"),
+        F.lead(start).over(by_start).alias("_next_start"))
+    if hot is not None:
+        per_block = (blocked.join(F.broadcast(hot.frame.select(*keys)), keys, "left_semi")
+                     .groupBy(*keys, BLOCK)
+                     .agg(F.max(e.isNull()).alias("_b_open"), F.max(e).alias("_b_end"),
+                          F.min(s).alias("_b_first")))
+        earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(
+            Window.unboundedPreceding, -1)
+        later = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(
+            1, Window.unboundedFollowing)
+        carry = (hot.grid().join(F.broadcast(per_block), keys + [BLOCK], "left")
+                 .select(*keys, BLOCK, F.max("_b_open").over(earlier).alias("_p_open"),
+                         F.max("_b_end").over(earlier).alias("_p_end"),
+                         F.first("_b_first", ignorenulls=True).over(later).alias("_p_next")))
+        if hot.total_blocks <= skew.max_blocks:
+            carry = F.broadcast(carry)
+        scanned = (scanned.join(carry, keys + [BLOCK], "left").select(
+            *keys, start, end,
+            (F.coalesce(F.col("_open_before"), F.lit(False))
+             | F.coalesce(F.col("_p_open"), F.lit(False))).alias("_open_before"),
+            F.greatest(F.col("_max_end_before"), F.col("_p_end")).alias("_max_end_before"),
+            F.coalesce(F.col("_next_start"), F.col("_p_next")).alias("_next_start")))
     overlap = scanned.filter(
         F.coalesce(F.col("_open_before"), F.lit(False))
         | F.coalesce(F.col("_max_end_before") > s, F.lit(False))
         | (F.col("_next_start").isNotNull() & (e.isNull() | (F.col("_next_start") < e))))
-    per_key = Window.partitionBy(*keys)
-    many_open = (history.filter(e.isNull())
-                 .withColumn("_n_open", F.count(F.lit(1)).over(per_key))
-                 .filter(F.col("_n_open") > 1))
+    opened = history.filter(e.isNull())
+    crowded = (opened.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n_open"))
+               .filter(F.col("_n_open") > 1).select(*keys))
+    many_open = opened.join(crowded, keys, "left_semi")
     bad = history.filter(e.isNotNull() & s.isNotNull() & (e <= s))
     null_start = history.filter(s.isNull())
 

@@ -65,7 +65,7 @@ def deleted_customers(t: RetailTables) -> DataFrame:
 
 def history_integrity_check(t: RetailTables) -> DataFrame:
     """Violations of the history laws in the stored history; empty when it is sound."""
-    return integrity_violations(t.customers_history(), CUSTOMER_CHANGES)
+    return integrity_violations(t.customers_history(), CUSTOMER_CHANGES, skew=t.skew)
 
 
 def customers_history_as_landed(t: RetailTables, landed_by: datetime) -> DataFrame:
