@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -17,36 +18,55 @@ from tidemark.session import shared_root
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-class ChunkTokenizer:
-    """Token ids of texts, remembering those of each run without spaces.
+# How byte-level vocabularies write bytes that are no printable Latin-1 characters.
+_WRITTEN_BYTES = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 
-    For tokenizers that drop white space and split at it, the ids of a text are those of
-    its runs in order. The memory is emptied when it holds ``limit`` runs.
+
+class WordTokenizer:
+    """Token ids of texts under a byte-level tokenizer that ignores case and white space.
+
+    Such a tokenizer splits at white space and between letters and other signs, so the ids of
+    a text are those of its runs without spaces, in order. Ids are remembered, and plain words
+    go straight to the tokenizer's model. The memory is emptied at ``limit`` entries.
     """
 
-    def __init__(self, definition: str, limit: int = 400_000):
+    def __init__(self, definition: str, limit: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are plain text
+        self.model = self.tokenizer.model
         self.limit = limit
         self.known: dict[str, bytes] = {}
 
     def ids(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
         runs = text.replace("\n", " ").split(" ")
-        new = [run for run in set(runs) if run not in self.known]
-        if new:
-            if len(self.known) + len(new) > self.limit:
-                self.known.clear()
-                new = list(set(runs))
-            for at in range(0, len(new), 10_000):
-                part = new[at:at + 10_000]
-                for run, code in zip(part, self.tokenizer.encode_batch_fast(
-                        part, add_special_tokens=False)):
-                    self.known[run] = np.array(code.ids, dtype="<u4").tobytes()
+        if len(self.known) > self.limit:
+            self.known.clear()
+        for run in set(runs).difference(self.known):
+            self.known[run] = self._run_ids(run)
         return b"".join(map(self.known.__getitem__, runs))
 
+    def _run_ids(self, run: str) -> bytes:
+        """Ids of a run without spaces: a word, signs after it, or anything else."""
+        word = run.rstrip(".,;:!?")
+        plain = word.lower()
+        if not plain.isalpha() or not plain.isascii() and max(plain) > "\u024f":
+            return _packed(self.tokenizer.encode(run, add_special_tokens=False).ids)
+        if plain not in self.known:
+            written = plain if plain.isascii() else plain.encode().decode("latin-1").translate(
+                _WRITTEN_BYTES)
+            self.known[plain] = _packed([token.id for token in self.model.tokenize(written)])
+        signs = run[len(word):]
+        if signs and signs not in self.known:
+            self.known[signs] = self._run_ids(signs)
+        return self.known[plain] + self.known.get(signs, b"")
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096,
                  end_id: int = 1) -> DataFrame:
@@ -61,7 +81,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096,
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = ChunkTokenizer(definition.value)
+        tokenizer = WordTokenizer(definition.value)
         for batch in batches:
             out: list[tuple] = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
