@@ -6,7 +6,7 @@ therefore never underestimates how often a window occurs:
 
 1. every task counts the anchors it meets, and merging these partial sketches gives each
    anchor's count over the corpus;
-2. only windows with a repeated anchor are grouped exactly, by a 128-bit hash, to find
+2. only windows with a repeated anchor are grouped exactly, by a 96-bit hash, to find
    where each occurs first.
 
 The sketch is a distributed table with a row per anchor, about an eighth as many as words,
@@ -52,8 +52,9 @@ def _joined(arrays: list[np.ndarray]) -> np.ndarray:
 
 
 def _window_keys(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Two independent 64-bit hashes of every window."""
-    return run_hashes(words, window), run_hashes(mix(words + np.uint64(1)), window)
+    """Two independent hashes of every window, of 64 and 32 bits."""
+    second = run_hashes(mix(words + np.uint64(1)), window)
+    return run_hashes(words, window), second >> np.uint64(32)
 
 
 def suspect_windows(words: np.ndarray, repeated: np.ndarray, window: int) -> np.ndarray:
