@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 DIMENSIONS = 512
 UNKNOWN = "und"
-_SLICE_CHARS = 2_000_000
+_SLICE_CHARS = 500_000
 
 
 def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -77,7 +77,7 @@ def _slices(batch: pa.RecordBatch) -> Iterator[tuple[int, list[str]]]:
     for i, value in enumerate(batch["text"]):
         texts.append(value.as_py() or "")
         chars += len(texts[-1])
-        if chars > _SLICE_CHARS or len(texts) == 512:
+        if chars > _SLICE_CHARS or len(texts) == 256:
             yield first, texts
             first, texts, chars = i + 1, [], 0
     if texts:
@@ -91,8 +91,9 @@ def learn_profiles(docs: DataFrame, per_language: int = 2000) -> dict[str, np.nd
     no profile.
     """
     labelled = docs.filter("lang is not null and text is not null").select("doc_id", "text", "lang")
+    # One row per language, as many as there will be profiles.
     sizes = labelled.groupBy("lang").count().withColumnRenamed("count", "_n")
-    chosen = labelled.join(sizes, "lang").filter(
+    chosen = labelled.join(F.broadcast(sizes), "lang").filter(
         F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) * F.col("_n") <= float(per_language) * 2**40)
 
     def bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
