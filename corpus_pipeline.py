@@ -37,7 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
 def mix_kinds(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the documents drawn for a mix with the target shares of good and poor text."""
     labels = spark.read.parquet(f"{source_dir}/labels.parquet")
-    mixed = mixing.mix(docs, queries.labelled_kinds(docs, labels), queries.KIND_TARGETS)
+    mixed = mixing.mix(docs, queries.document_kinds(labels), queries.KIND_TARGETS)
     return _without(docs, mixed.filter("copies = 0"))
 
 

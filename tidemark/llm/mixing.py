@@ -50,15 +50,18 @@ class DomainModel:
         return score / score.sum()
 
 
-def learn_domains(labelled: DataFrame, most_texts: int = 50_000) -> DomainModel:
-    """Learn from ``text`` and ``domain``; rows where either is null are left out.
+def learn_domains(docs: DataFrame, labels: DataFrame, most_texts: int = 20_000) -> DomainModel:
+    """Learn from the texts of ``docs`` that ``labels(doc_id, domain)`` gives a domain.
 
-    From about ``most_texts`` rows, chosen by a hash of the text. Without any row there is
-    one domain, named ``other``.
+    From about ``most_texts`` labels, chosen by a hash of the id; as few are sent to all
+    tasks, so the texts aren't shuffled. Null domains and texts are left out. Without any
+    labelled text there is one domain, named ``other``.
     """
-    labelled = labelled.select("domain", "text").filter("domain is not null and text is not null")
-    share = most_texts / max(most_texts, labelled.count())
-    chosen = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(2**40)) <= share * 2**40)
+    labels = labels.select("doc_id", "domain").dropna()
+    share = most_texts / max(most_texts, labels.count())
+    chosen = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) <= share * 2**40)
+    chosen = docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id").select(
+        "domain", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -144,11 +147,11 @@ def fit_rates(members: DataFrame, targets: np.ndarray, max_rate: float = 1.0,
     return rate()
 
 
-def mix(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float],
+def mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float],
         max_rate: float = 1.0) -> DataFrame:
     """Choose documents so that the domains reach their target shares of the words.
 
-    ``labelled`` has ``text`` and ``domain``. Targets are scaled to a sum of 1; domains
+    ``labels`` has ``doc_id`` and ``domain`` of some of them. Targets are scaled to a sum of 1; domains
     without one get 0, and targets of domains that no label names are left out. Returns
     ``doc_id, n_words, domains, posterior, rate, copies``: ``rate`` is the expected number of
     copies and ``copies`` the number drawn, by a hash of the id. One row per document; a null
@@ -156,7 +159,7 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float],
     are read.
     """
     shared_root(docs.sparkSession)
-    model = learn_domains(labelled)
+    model = learn_domains(docs, labels)
     wanted = np.array([max(0.0, targets.get(d, 0.0)) for d in model.domains])
     wanted = wanted / wanted.sum() if wanted.sum() else np.full(len(wanted), 1 / len(wanted))
     members = domain_posteriors(docs, model).checkpoint()

@@ -78,15 +78,15 @@ def similar_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 KIND_TARGETS = {"good": 0.95, "poor": 0.05, "toxic": 0.0}
 
 
-def labelled_kinds(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text`` and ``domain`` (good, poor or toxic) of the labelled documents."""
-    kind = F.expr("case when toxic = 1 then 'toxic' when quality = 1 then 'good' when quality = 0 then 'poor' end")
-    return docs.select("doc_id", "text").join(
-        labels.select("doc_id", kind.alias("domain")), "doc_id").select("text", "domain")
+def document_kinds(labels: DataFrame) -> DataFrame:
+    """``doc_id`` and ``domain`` (good, poor or toxic) of the labelled documents."""
+    return labels.select("doc_id", F.expr(
+        "case when toxic = 1 then 'toxic' when quality = 1 then 'good' when quality = 0 then 'poor' end"
+    ).alias("domain"))
 
 
 def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often each document enters a mix with the shares of ``KIND_TARGETS``."""
     docs = documents(spark, source_dir)
     labels = spark.read.parquet(f"{source_dir}/labels.parquet")
-    return mixing.mix(docs, labelled_kinds(docs, labels), KIND_TARGETS)
+    return mixing.mix(docs, document_kinds(labels), KIND_TARGETS)
