@@ -1,5 +1,5 @@
-"""Builders of small source folders for the tests. All ids, cities, prices and change
-events here are made up for the tests."""
+"""Builders of small source folders for the tests, and the seed rows with known totals. All
+other ids, cities, prices and change events in the tests are made up for them."""
 
 from __future__ import annotations
 

@@ -6,7 +6,6 @@ from hypothesis import strategies as st
 
 from tests.helpers import change, rows, tables, write_source
 from tidemark.plans import customers, feed
-from tidemark.functions import overtaking
 from tidemark.functions.overtaking import count_overtaking
 
 
@@ -24,12 +23,13 @@ def test_overtaking_counts_match_brute_force(events):
     assert (count_overtaking(seq, landed) == brute(seq, landed)).all()
 
 
-def test_large_group_uses_the_tree(monkeypatch):
+def test_overtaking_counts_groups_apart():
     rnd = np.random.default_rng(1)
-    seq = rnd.permutation(3000)
-    landed = rnd.integers(0, 400, 3000)
-    monkeypatch.setattr(overtaking, "PAIRWISE_LIMIT", 10)
-    assert (count_overtaking(seq, landed) == brute(seq, landed)).all()
+    seq, landed, group = rnd.permutation(900), rnd.integers(0, 90, 900), rnd.integers(0, 7, 900)
+    got = count_overtaking(seq, landed, group)
+    for g in range(7):
+        own = group == g
+        assert (got[own] == brute(seq[own], landed[own])).all()
 
 
 def test_late_events_and_conflicts(spark, scratch):
@@ -65,6 +65,6 @@ def test_hot_customer_split_matches_brute_force(spark, scratch):
             if c:
                 want.append((key, int(s), int(c)))
     for skew in [SkewPolicy(enabled=False),
-                 SkewPolicy(rows_per_task=40, sample_fraction=1.0, max_blocks=64)]:
+                 SkewPolicy(rows_per_task=40, sample_fraction=1.0)]:
         got = rows(feed.late_change_events(t, skew), "customer_id", "sequence_num", "overtaken")
         assert got == want

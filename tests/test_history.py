@@ -1,20 +1,19 @@
 """Type 2 history from change events: ordering, deletes, input rules and laws."""
 
 import random
+from datetime import timedelta
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from tests.helpers import SEED_CHANGES, change, rows, tables, write_source
+from tests.helpers import SEED_CHANGES, T0, change, rows, tables, write_source
 from tidemark.operators.scd2 import ChangeFeedError, integrity_violations, sequence_changes
-from tidemark.operators.skew import SkewPolicy
+from tidemark.operators.skew import BLOCK, SkewPolicy, find_hot_keys, with_blocks
+from tidemark.plans import customers
 from tidemark.plans.retail import CUSTOMER_CHANGES
 from tidemark.sources.schemas import CUSTOMERS_CDF
 
-F2 = [change("C1", "Silver", "London", "INSERT", 1),
-      change("C1", "Gold", "Manchester", "UPDATE", 3),
-      change("C1", "Silver", "Birmingham", "UPDATE", 2)]
 HOT = SkewPolicy(rows_per_task=2, sample_fraction=1.0)
 
 
@@ -26,17 +25,38 @@ def history(spark, events, skew=None):
     return out
 
 
-def test_current_state_is_latest_by_sequence(spark, scratch):
-    t = tables(spark, write_source(spark, scratch, changes=F2))
-    current = t.customers_current().filter("customer_id = 'C1'").first()
-    assert (current["tier"], current["city"]) == ("Gold", "Manchester")
-
-
-def test_keeps_full_history(spark, scratch):
-    t = tables(spark, write_source(spark, scratch, changes=F2))
+def test_stored_history_and_reports(spark, scratch):
+    t = tables(spark, write_source(spark, scratch, changes=[
+        change("A7", "Gold", "Porto", "UPDATE", 8), change("A7", "Bronze", "Faro", "INSERT", 2),
+        change("B2", "Gold", "Kyoto", "INSERT", 5), change("B2", None, "Osaka", "UPDATE", 6),
+        change("D4", "Silver", "Lima", "INSERT", 1), change("D4", "Silver", "Lima", "DELETE", 9)]))
     assert rows(t.customers_history()) == [
-        ("C1", "Silver", "London", 1, 2), ("C1", "Silver", "Birmingham", 2, 3),
-        ("C1", "Gold", "Manchester", 3, None)]
+        ("A7", "Bronze", "Faro", 2, 8), ("A7", "Gold", "Porto", 8, None),
+        ("B2", "Gold", "Kyoto", 5, 6), ("B2", None, "Osaka", 6, None), ("D4", "Silver", "Lima", 1, 9)]
+    assert rows(customers.customer_version_counts(t)) == [("A7", 2, 1), ("B2", 2, 1), ("D4", 1, 0)]
+    assert rows(customers.customers_as_of(t, 6)) == [
+        ("A7", "Bronze", "Faro", 2, 8), ("B2", None, "Osaka", 6, None), ("D4", "Silver", "Lima", 1, 9)]
+    assert rows(customers.customers_per_current_tier(t)) == [("Gold", 1), (None, 1)]
+    assert rows(customers.customer_state(t, "A7")) == [("A7", "Gold", "Porto", 8)]
+    for other in ("D4", "a7", "Z"):
+        assert rows(customers.customer_state(t, other)) == []
+
+
+def test_history_as_landed(spark, scratch):
+    t = tables(spark, write_source(spark, scratch, changes=[
+        change("A7", "Gold", "Porto", "INSERT", 3, landed=1), change("A7", "Bronze", "Faro", "UPDATE", 1, landed=9)]))
+    assert rows(customers.customers_history_as_landed(t, T0 + timedelta(hours=5))) == [
+        ("A7", "Gold", "Porto", 3, None)]
+    assert rows(customers.customers_history_as_landed(t, T0)) == []
+
+
+def test_blocks_of_clustered_sequences_are_even(spark):
+    events = [change("K", "A", "x", "UPDATE", i) for i in range(3000)]
+    df = spark.createDataFrame([*events, change("K", "A", "x", "UPDATE", 10**9)], CUSTOMERS_CDF)
+    policy = SkewPolicy(rows_per_task=300, sample_fraction=1.0)
+    hot = find_hot_keys(df, ["customer_id"], ["sequence_num"], policy)[0]
+    sizes = [r["count"] for r in with_blocks(df, hot, ["customer_id"], "sequence_num").groupBy(BLOCK).count().collect()]
+    assert sum(sizes) == 3001 and len(sizes) >= 6 and max(sizes) < 700
 
 
 def test_seed_history(spark):

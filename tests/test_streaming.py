@@ -4,6 +4,7 @@ import pytest
 
 from tests.helpers import SEED_CHANGES, change, order, rows, tables, write_source
 from tidemark.operators.scd2 import sequence_changes
+from tidemark.plans.refresh import retail_refresh
 from tidemark.plans.retail import CUSTOMER_CHANGES, publish_history
 from tidemark.sources.schemas import CUSTOMERS_CDF, ORDERS_SOURCE
 from tidemark.sources.store import TableStore
@@ -89,3 +90,16 @@ def test_clean_stream_stops_before_a_failing_batch(spark, scratch):
         CleanOrdersStream(spark, store).run(
             stream_parquet(spark, f"{scratch}/landing/*/*.parquet", ORDERS_SOURCE))
     assert rows(stream.table(), "order_id") == [(1,), (1,)]
+
+
+def test_refresh_again_with_new_rows(spark, scratch):
+    """An empty feed at first, then new orders and events, then nothing new."""
+    t = tables(spark, write_source(spark, scratch, [order(1, "C1", 2, "1.50")]))
+    assert rows(retail_refresh(t)) == [(None, 1, 3.0)]
+    spark.createDataFrame([order(2, "C1", 1, "4.00")], ORDERS_SOURCE).write.mode("append").parquet(
+        f"{scratch}/orders_source.parquet")
+    spark.createDataFrame([change("C1", "Gold", "Porto", "INSERT", 5)], CUSTOMERS_CDF).write.mode(
+        "append").parquet(f"{scratch}/customers_cdf.parquet")
+    for _ in range(2):
+        assert rows(retail_refresh(t)) == [("Gold", 2, 7.0)]
+        assert rows(t.store.read("customers_history")) == [("C1", "Gold", "Porto", 5, None)]

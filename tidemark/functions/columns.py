@@ -1,4 +1,4 @@
-"""Column expressions: line totals, money rounding, rule predicates and delete flags."""
+"""Column expressions: line totals, money, rule predicates, delete flags and ranges."""
 
 from __future__ import annotations
 
@@ -9,14 +9,30 @@ from pyspark.sql import functions as F
 def line_total(quantity: Column, unit_price: Column) -> Column:
     """Quantity times price as a double when the price is present and the quantity is
     above 0; otherwise null, never 0."""
-    price = unit_price.cast("double")
-    return (F.when(price.isNotNull() & (quantity > 0), quantity * price)
-            .otherwise(F.lit(None).cast("double")))
+    return F.when(quantity > 0, quantity * unit_price.cast("double"))
+
+
+def exact_sum(amount: Column | str) -> Column:
+    """A sum of doubles that does not depend on the order of the rows: they are added as
+    decimals with six places."""
+    return F.sum((F.col(amount) if isinstance(amount, str) else amount).cast("decimal(38,6)"))
 
 
 def money(total: Column) -> Column:
     """Round a summed amount to cents, half up, once after summing."""
-    return F.round(total, 2)
+    return F.round(total, 2).cast("double")
+
+
+def edges_reached(edges: list[int], value: Column, first: Column, count: Column) -> Column:
+    """How many of the ascending ``edges[first:first + count]`` are not above ``value``.
+
+    A binary search within one expression. A null value reaches none.
+    """
+    table = F.split(F.lit(",".join(map(str, edges))), ",").cast("array<bigint>")
+    steps = F.array(*(F.lit(2**i) for i in reversed(range(len(edges).bit_length()))))
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        (at + step <= count) & (F.get(table, (first + at + step - 1).cast("int")) <= value),
+        at + step).otherwise(at))
 
 
 def holds(predicate: str | Column) -> Column:

@@ -14,42 +14,36 @@ import pandas as pd
 from pyspark import cloudpickle
 
 LATE_COLUMNS = ["customer_id", "sequence_num", "operation", "landed_at"]
-PAIRWISE_LIMIT = 2048
 
 
-def count_overtaking(seq: np.ndarray, landed: np.ndarray) -> np.ndarray:
-    """For each event: how many events with a higher sequence landed strictly earlier.
+def count_overtaking(seq: np.ndarray, landed: np.ndarray,
+                     group: np.ndarray | None = None) -> np.ndarray:
+    """For each event: how many of its group have a higher sequence and landed strictly earlier.
 
-    Small groups compare all pairs at once. Larger ones visit events in landing order
-    while a Fenwick tree over sequence ranks counts the events already landed; equal
-    landing times are counted together, so they never overtake each other.
+    Events are put in order of landing, and equal landing times in order of sequence, so each
+    is overtaken by the larger sequences before it. These are counted while runs of doubling
+    length are merged, all runs of a length at once.
     """
     n = len(seq)
-    if n <= PAIRWISE_LIMIT:
-        return ((seq[None, :] > seq[:, None]) & (landed[None, :] < landed[:, None])).sum(
-            axis=1)
-    order = np.lexsort((seq, landed))
-    ranks = np.searchsorted(np.unique(seq), seq) + 1
-    tree = np.zeros(n + 1, dtype=np.int64)
-    counts = np.zeros(n, dtype=np.int64)
-    seen = i = 0
-    while i < n:
-        j = i
-        while j < n and landed[order[j]] == landed[order[i]]:
-            j += 1
-        for k in order[i:j]:
-            r, below = ranks[k], 0
-            while r > 0:
-                below += tree[r]
-                r -= r & -r
-            counts[k] = seen - below
-        for k in order[i:j]:
-            r = ranks[k]
-            while r <= n:
-                tree[r] += 1
-                r += r & -r
-        seen += j - i
-        i = j
+    group = np.zeros(n, np.int64) if group is None else group
+    order = np.lexsort((seq, landed, group))
+    # Ranks grow from group to group, so that no event counts in a later group.
+    by_value = np.lexsort((seq, group))
+    new = np.concatenate([[0], (np.diff(seq[by_value]) != 0) | (np.diff(group[by_value]) != 0)])
+    rank = np.empty(n, np.int64)
+    rank[by_value] = np.cumsum(new[:n])
+    rank, place = rank[order], np.arange(n)
+    above = np.zeros(n, np.int64)
+    width = 1
+    while width < n:
+        pair, right = place // (2 * width), place // width % 2 == 1
+        key = pair * (n + 1) + rank
+        left = np.sort(key[~right])
+        ends = np.searchsorted(left, (pair[right] + 1) * (n + 1))
+        above[right] += ends - np.searchsorted(left, key[right], side="right")
+        width *= 2
+    counts = np.empty(n, np.int64)
+    counts[order] = above
     return counts
 
 
@@ -65,11 +59,9 @@ def _group_starts(pdf: pd.DataFrame, group_cols: list[str]) -> np.ndarray:
 def _counts_per_group(pdf: pd.DataFrame, group_cols, seq_col, time_col, out_col):
     seq = pdf[seq_col].to_numpy(np.int64)
     times = pdf[time_col].to_numpy(np.int64)
-    starts = _group_starts(pdf, group_cols)
-    ends = np.r_[starts[1:], len(pdf)]
-    counts = np.zeros(len(pdf), dtype=np.int64)
-    for s, e in zip(starts, ends):
-        counts[s:e] = count_overtaking(seq[s:e], times[s:e])
+    group = np.zeros(len(pdf), np.int64)
+    group[_group_starts(pdf, group_cols)] = 1
+    counts = count_overtaking(seq, times, np.cumsum(group))
     out = pdf.copy()
     out[out_col] = counts
     return out

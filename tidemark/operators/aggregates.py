@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import money
+from tidemark.functions.columns import exact_sum, money
 
 
 def group_totals(rows: DataFrame, by: list[str], *, amount: str, count_col: str | None = None,
@@ -15,7 +15,7 @@ def group_totals(rows: DataFrame, by: list[str], *, amount: str, count_col: str
     group. Null group values form their own group; an all-null sum stays null."""
     counted = F.count(F.col(count_col)) if count_col else F.count(F.lit(1))
     return rows.groupBy(*by).agg(counted.alias(count_as),
-                                 money(F.sum(amount)).alias(amount_as))
+                                 money(exact_sum(amount)).alias(amount_as))
 
 
 def fanout_totals(facts: DataFrame, versions: DataFrame, keys: list[str], by: str, *,
@@ -29,13 +29,13 @@ def fanout_totals(facts: DataFrame, versions: DataFrame, keys: list[str], by: st
     group.
     """
     per_key = facts.groupBy(*keys).agg(F.count(F.col(count_col)).alias("_n"),
-                                       F.sum(amount).alias("_amount"))
+                                       exact_sum(amount).alias("_amount"))
     copies = versions.groupBy(*keys, by).agg(F.count(F.lit(1)).alias("_copies"))
     weighted = (per_key.join(copies, keys, "left")
                 .withColumn("_copies", F.coalesce(F.col("_copies"), F.lit(1))))
     return weighted.groupBy(by).agg(
         F.sum(F.col("_n") * F.col("_copies")).cast("long").alias(count_as),
-        money(F.sum(F.col("_amount") * F.col("_copies"))).alias(amount_as))
+        money(exact_sum(F.col("_amount") * F.col("_copies"))).alias(amount_as))
 
 
 def ranked(rows: DataFrame, order_col: str, position: str = "position") -> DataFrame:

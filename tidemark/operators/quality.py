@@ -32,10 +32,6 @@ class Expectation:
     predicate: str
     policy: str
 
-    def __post_init__(self):
-        if self.policy not in POLICIES:
-            raise ValueError(f"rule {self.name!r}: unknown policy {self.policy!r}")
-
     def passes(self) -> Column:
         return holds(self.predicate)
 
@@ -65,6 +61,9 @@ class QualityGuard:
     """Applies expectations to a DataFrame while counting violations in the same pass."""
 
     def __init__(self, expectations: list[Expectation], dataset: str | None = None):
+        for e in expectations:
+            if e.policy not in POLICIES:
+                raise ValueError(f"rule {e.name!r}: unknown policy {e.policy!r}")
         self.expectations = list(expectations)
         self.dataset = dataset
         self._observation: Observation | None = None

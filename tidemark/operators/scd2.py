@@ -90,7 +90,7 @@ def sequence_changes(events: DataFrame, spec: ChangeSpec,
 
     hot = None
     if isinstance(events.schema[seq].dataType, IntegralType):
-        hot = find_hot_keys(events, keys, seq, skew)
+        hot = (find_hot_keys(events, keys, [seq], skew) or [None])[0]
     ev = with_blocks(ev, hot, keys, seq)
 
     # One shuffle by (key, block): the de-duplication and the window below both
@@ -112,15 +112,13 @@ def sequence_changes(events: DataFrame, spec: ChangeSpec,
         # non-empty block of that key.
         # Aggregated map-side from the blocked events, so only one row per block of
         # a hot key is shuffled.
-        firsts = (ev.join(F.broadcast(hot.frame.select(*keys)), keys, "left_semi")
+        firsts = (ev.join(hot.frame.select(*keys), keys, "left_semi")
                   .groupBy(*keys, BLOCK).agg(F.min(seq).alias("_first")))
         across = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(
             1, Window.unboundedFollowing)
-        following = (hot.grid().join(F.broadcast(firsts), keys + [BLOCK], "left")
+        following = (hot.grid().join(firsts, keys + [BLOCK], "left")
                      .select(*keys, BLOCK, F.first("_first", ignorenulls=True)
                              .over(across).alias("_next_block")))
-        if hot.total_blocks <= skew.max_blocks:
-            following = F.broadcast(following)
         linked = (linked.join(following, keys + [BLOCK], "left")
                   .withColumn(NEXT, F.coalesce(F.col(NEXT), F.col("_next_block"))))
 
@@ -130,7 +128,7 @@ def sequence_changes(events: DataFrame, spec: ChangeSpec,
     checked = linked.observe(
         observation, F.count_if(nulls).alias("null_keys"),
         F.count_if(F.col("_conflict")).alias("conflicts"),
-        F.sum("_copies").alias("events"))
+        F.coalesce(F.sum("_copies"), F.lit(0)).alias("events"))
     frame = checked.select(*keys, *cols, op, seq,
                            is_delete(F.col(op), spec.delete_value).alias(DELETED),
                            F.col(NEXT))
@@ -176,7 +174,7 @@ def integrity_violations(history: DataFrame, spec: ChangeSpec, check_col: str =
     nonempty = history.filter(s.isNotNull() & (e.isNull() | (e > s))).select(*keys, start, end)
     hot = None
     if isinstance(history.schema[start].dataType, IntegralType):
-        hot = find_hot_keys(nonempty, keys, start, skew)
+        hot = (find_hot_keys(nonempty, keys, [start], skew) or [None])[0]
     blocked = with_blocks(nonempty, hot, keys, start)
     by_start = Window.partitionBy(*keys, BLOCK).orderBy(start, F.col(end).asc_nulls_last())
     before = by_start.rowsBetween(Window.unboundedPreceding, -1)
@@ -186,7 +184,7 @@ def integrity_violations(history: DataFrame, spec: ChangeSpec, check_col: str =
         F.max(e).over(before).alias("_max_end_before"),
         F.lead(start).over(by_start).alias("_next_start"))
     if hot is not None:
-        per_block = (blocked.join(F.broadcast(hot.frame.select(*keys)), keys, "left_semi")
+        per_block = (blocked.join(hot.frame.select(*keys), keys, "left_semi")
                      .groupBy(*keys, BLOCK)
                      .agg(F.max(e.isNull()).alias("_b_open"), F.max(e).alias("_b_end"),
                           F.min(s).alias("_b_first")))
@@ -194,12 +192,10 @@ def integrity_violations(history: DataFrame, spec: ChangeSpec, check_col: str =
             Window.unboundedPreceding, -1)
         later = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(
             1, Window.unboundedFollowing)
-        carry = (hot.grid().join(F.broadcast(per_block), keys + [BLOCK], "left")
+        carry = (hot.grid().join(per_block, keys + [BLOCK], "left")
                  .select(*keys, BLOCK, F.max("_b_open").over(earlier).alias("_p_open"),
                          F.max("_b_end").over(earlier).alias("_p_end"),
                          F.first("_b_first", ignorenulls=True).over(later).alias("_p_next")))
-        if hot.total_blocks <= skew.max_blocks:
-            carry = F.broadcast(carry)
         scanned = (scanned.join(carry, keys + [BLOCK], "left").select(
             *keys, start, end,
             (F.coalesce(F.col("_open_before"), F.lit(False))

@@ -3,85 +3,90 @@
 A window partitioned by key sorts all rows of a key in one task. When one key holds a
 large share of all rows (a wholesale customer owning a tenth of all order lines, say)
 that task dominates the stage. For such keys the ordered scan is split into blocks:
-contiguous ranges of the ordering value, each small enough for one task. The scan runs
-per (key, block), and a small table with one row per block of a hot key carries values
-across block boundaries. Ordinary keys keep block 0, so they need no fix-up.
-
-Hot keys are found from a sample. The sample only steers the work split: results are
-exact whatever it finds. The number of hot keys and of blocks is bounded, so the block
-tables can be broadcast.
+contiguous ranges of the ordering value with about equally many rows, each small enough
+for one task. The scan runs per (key, block), and a small table with one row per block
+of a hot key carries values across block boundaries. Ordinary keys keep block 0, so they
+need no fix-up.
+
+Hot keys and the edges of their blocks are found from a sample. The sample only steers
+the work split: results are exact whatever it finds. There is one edge per
+``rows_per_task`` rows of hot keys, so the layout stays small beside the data.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tidemark.functions.columns import edges_reached
+
 BLOCK = "_blk"
+_SAMPLED_PER_BLOCK = 32
 
 
 @dataclass(frozen=True)
 class SkewPolicy:
     rows_per_task: int = 2_000_000   # rows of one key an ordered scan may sort in one task
     sample_fraction: float = 0.01    # share of rows sampled to find hot keys
-    max_hot_keys: int = 1_000        # at most this many keys are split
-    max_blocks: int = 200_000        # bound on rows of the broadcast block tables
     seed: int = 7
     enabled: bool = True
 
 
 @dataclass
 class HotKeys:
-    """Hot keys with their block layout: block = (value - lo) div width, in [0, blocks)."""
+    """Hot keys with their blocks: the edges of all keys in one list, and per key where
+    its own begin and how many they are."""
 
-    frame: DataFrame   # key columns, _lo, _width, _nb
+    frame: DataFrame   # key columns, _from, _edges
     keys: list[str]
-    total_blocks: int
+    edges: list[int]
 
     def grid(self) -> DataFrame:
         """One row per (hot key, block)."""
         return self.frame.select(*self.keys, F.explode(
-            F.sequence(F.lit(0).cast("long"), F.col("_nb") - 1)).alias(BLOCK))
+            F.sequence(F.lit(0).cast("long"), F.col("_edges"))).alias(BLOCK))
 
 
-def find_hot_keys(df: DataFrame, keys: list[str], order_col: str,
-                  policy: SkewPolicy) -> HotKeys | None:
-    """Keys whose estimated row count exceeds ``policy.rows_per_task``; ``order_col``
-    must be integral. Returns None when there are none."""
+def find_hot_keys(df: DataFrame, keys: list[str], order_cols: list[str],
+                  policy: SkewPolicy) -> list[HotKeys] | None:
+    """Keys whose estimated row count exceeds ``policy.rows_per_task``, with their blocks
+    along each of ``order_cols``, which must be integral. None when there are none."""
     if not policy.enabled:
         return None
+    present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in [*keys, *order_cols]])
+    placed = df.select(*keys, *[F.col(c).cast("long") for c in order_cols]).filter(present)
     fraction = min(1.0, max(policy.sample_fraction, 0.0))
-    sample = df.select(*keys, F.col(order_col).cast("long").alias("_o"))
-    if fraction < 1.0:
-        sample = sample.sample(fraction=fraction, seed=policy.seed)
-    present = F.col("_o").isNotNull()
-    for k in keys:
-        present = present & F.col(k).isNotNull()
-    threshold = policy.rows_per_task * fraction
-    stats = (sample.filter(present).groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min("_o").alias("_lo"),
-                  F.max("_o").alias("_hi"))
-             .filter(F.col("_n") > threshold)
-             .orderBy(F.desc("_n")).limit(policy.max_hot_keys).collect())
-    if not stats:
+    sample = placed.sample(fraction=fraction, seed=policy.seed) if fraction < 1.0 else placed
+    hot = [tuple(r)[:-1] for r in sample.groupBy(*keys).count().filter(
+        F.col("count") > policy.rows_per_task * fraction).collect()]
+    if not hot:
         return None
-    wanted = [max(2, math.ceil(r["_n"] / fraction / policy.rows_per_task)) for r in stats]
-    scale = min(1.0, policy.max_blocks / sum(wanted))
-    rows = []
-    for r, nb in zip(stats, wanted):
-        nb = max(2, int(nb * scale))
-        width = max(1, math.ceil((r["_hi"] - r["_lo"] + 1) / nb))
-        rows.append(tuple(r[k] for k in keys) + (int(r["_lo"]), int(width), int(nb)))
-    key_fields = [df.schema[k] for k in keys]
-    schema = StructType(key_fields + [StructField("_lo", LongType()),
-                                      StructField("_width", LongType()),
-                                      StructField("_nb", LongType())])
-    frame = df.sparkSession.createDataFrame(rows, schema)
-    return HotKeys(frame, list(keys), sum(r[-1] for r in rows))
+    fields = [df.schema[k] for k in keys]
+    numbered = df.sparkSession.createDataFrame(
+        [(*key, i) for i, key in enumerate(hot)], StructType([*fields, StructField("_key", LongType())]))
+    thin = placed.join(numbered, keys).sample(
+        fraction=min(1.0, _SAMPLED_PER_BLOCK / policy.rows_per_task), seed=policy.seed)
+    every = min(_SAMPLED_PER_BLOCK, policy.rows_per_task)
+    layouts = []
+    for column in order_cols:
+        rank = F.row_number().over(Window.partitionBy("_key").orderBy(column))
+        found = (thin.select("_key", column, rank.alias("_rank")).filter(F.col("_rank") % every == 0)
+                 .select("_key", column).distinct().collect())
+        own: list[list[int]] = [[] for _ in hot]
+        for key, edge in sorted(found):
+            own[key].append(edge)
+        edges, rows = [], []
+        for key, mine in zip(hot, own):
+            rows.append((*key, len(edges), len(mine)))
+            edges += mine
+        layouts.append(HotKeys(df.sparkSession.createDataFrame(rows, StructType(
+            [*fields, StructField("_from", LongType()), StructField("_edges", LongType())])),
+            list(keys), edges))
+    return layouts
 
 
 def with_blocks(df: DataFrame, hot: HotKeys | None, keys: list[str],
@@ -90,9 +95,7 @@ def with_blocks(df: DataFrame, hot: HotKeys | None, keys: list[str],
     grow with the ordering value, so ordering within a key is kept across blocks."""
     if hot is None:
         return df.withColumn(BLOCK, F.lit(0).cast("long"))
-    raw: Column = F.floor((F.col(order_col).cast("long") - F.col("_lo")) / F.col("_width"))
-    block = F.least(F.greatest(raw, F.lit(0)), F.col("_nb") - 1).cast("long")
-    return (df.join(F.broadcast(hot.frame), keys, "left")
-            .withColumn(BLOCK, F.when(F.col("_nb").isNull(), F.lit(0).cast("long"))
-                        .otherwise(F.coalesce(block, F.lit(0).cast("long"))))
-            .drop("_lo", "_width", "_nb"))
+    block = edges_reached(hot.edges, F.col(order_col).cast("long"), F.col("_from"), F.col("_edges"))
+    return (df.join(hot.frame, keys, "left")
+            .withColumn(BLOCK, F.when(F.col("_edges") > 0, block).otherwise(0).cast("long"))
+            .drop("_from", "_edges"))

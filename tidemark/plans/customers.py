@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import is_delete
-from tidemark.operators.scd2 import integrity_violations, version_counts, versions_as_of
+from tidemark.operators.scd2 import (
+    current_versions,
+    integrity_violations,
+    version_counts,
+    versions_as_of,
+)
 from tidemark.plans.retail import CUSTOMER_CHANGES, RetailTables, publish_history
 
 CURRENT_COLUMNS = ["customer_id", "tier", "city", "__START_AT"]
@@ -22,8 +27,11 @@ def customers_current(t: RetailTables) -> DataFrame:
 
 
 def customer_state(t: RetailTables, customer_id: str) -> DataFrame:
-    """The current row of one customer, matched exactly; empty if it has none."""
-    return customers_current(t).filter(F.col("customer_id") == F.lit(customer_id))
+    """The current row of one customer, matched exactly; empty if it has none. Only this
+    customer's events are read and sequenced."""
+    events = t.change_feed().filter(F.col("customer_id") == F.lit(customer_id))
+    history = publish_history(t.store, events, name="customer_state", skew=t.skew)
+    return current_versions(history, CUSTOMER_CHANGES).select(*CURRENT_COLUMNS)
 
 
 def customers_as_of(t: RetailTables, sequence: int) -> DataFrame:

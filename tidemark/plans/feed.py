@@ -3,15 +3,13 @@ row counts of every stage."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tidemark.functions.overtaking import LATE_COLUMNS, overtaking_counter
 from tidemark.operators.aggregates import named_counts
-from tidemark.operators.skew import BLOCK, HotKeys, SkewPolicy, find_hot_keys, with_blocks
+from tidemark.operators.skew import BLOCK, SkewPolicy, find_hot_keys, with_blocks
 from tidemark.plans.retail import RetailTables
 
 LATE_SCHEMA = ("customer_id string, sequence_num bigint, operation string, "
@@ -43,33 +41,6 @@ def _overtaking(df: DataFrame, group_cols: list[str], seq_col: str, time_col: st
                                schema)
 
 
-def _layouts(d: DataFrame, skew: SkewPolicy):
-    """Block layouts of the hot customers on both axes, sequence and landing time,
-    from exact per-customer ranges; None when no customer is hot. The grid of cells
-    is kept within ``skew.max_blocks`` rows."""
-    hot = find_hot_keys(d, ["customer_id"], "sequence_num", skew)
-    if hot is None:
-        return None
-    stats = (d.join(F.broadcast(hot.frame.select("customer_id", "_nb")), "customer_id")
-             .groupBy("customer_id", "_nb")
-             .agg(F.min("sequence_num").alias("s0"), F.max("sequence_num").alias("s1"),
-                  F.min("_l").alias("l0"), F.max("_l").alias("l1")).collect())
-    side = max(2, int(math.sqrt(skew.max_blocks / max(1, len(stats)))))
-    seq_rows, time_rows = [], []
-    for r in stats:
-        nb = int(min(r["_nb"], side))
-        seq_rows.append((r["customer_id"], r["s0"], max(1, math.ceil((r["s1"] - r["s0"] + 1) / nb)), nb))
-        time_rows.append((r["customer_id"], r["l0"], max(1, math.ceil((r["l1"] - r["l0"] + 1) / nb)), nb))
-    schema = "customer_id string, _lo bigint, _width bigint, _nb bigint"
-    spark = d.sparkSession
-
-    def layout(rows_):
-        return HotKeys(spark.createDataFrame(rows_, schema), ["customer_id"],
-                       sum(x[3] for x in rows_))
-
-    return layout(seq_rows), layout(time_rows)
-
-
 def late_change_events(t: RetailTables, skew: SkewPolicy | None = None) -> DataFrame:
     """Events that landed after an event of the same customer with a higher sequence,
     with the number of such events. Copies of an event count once, at their earliest
@@ -87,7 +58,7 @@ def late_change_events(t: RetailTables, skew: SkewPolicy | None = None) -> DataF
         F.min("landed_at").alias("landed_at"),
         F.min_by("operation", "landed_at").alias("operation"))
     d = distinct.select(*LATE_COLUMNS, F.unix_micros("landed_at").alias("_l"))
-    layouts = _layouts(d, skew)
+    layouts = find_hot_keys(d, ["customer_id"], ["sequence_num", "_l"], skew)
     if layouts is None:
         counted = _overtaking(d, ["customer_id"], "sequence_num", "_l", "overtaken")
         return counted.filter(F.col("overtaken") > 0).select(*LATE_COLUMNS, "overtaken")
@@ -98,7 +69,7 @@ def late_change_events(t: RetailTables, skew: SkewPolicy | None = None) -> DataF
     blocked = (with_blocks(blocked, by_time, ["customer_id"], "_l")
                .withColumnRenamed(BLOCK, "_li"))
     in_time_strip = _overtaking(blocked, ["customer_id", "_li"], "sequence_num", "_l", "_a")
-    hot_keys = F.broadcast(by_seq.frame.select("customer_id"))
+    hot_keys = by_seq.frame.select("customer_id")
     cold = in_time_strip.join(hot_keys, "customer_id", "left_anti").select(
         *LATE_COLUMNS, F.col("_a").alias("overtaken"))
     hot_rows = in_time_strip.join(hot_keys, "customer_id", "left_semi")
@@ -109,7 +80,7 @@ def late_change_events(t: RetailTables, skew: SkewPolicy | None = None) -> DataF
              .groupBy("customer_id", "_si", "_li").agg(F.count(F.lit(1)).alias("_n")))
     grid = (by_seq.grid().withColumnRenamed(BLOCK, "_si")
             .join(by_time.grid().withColumnRenamed(BLOCK, "_li"), "customer_id")
-            .join(F.broadcast(cells), ["customer_id", "_si", "_li"], "left")
+            .join(cells, ["customer_id", "_si", "_li"], "left")
             .withColumn("_n", F.coalesce(F.col("_n"), F.lit(0))))
     earlier = Window.partitionBy("customer_id", "_si").orderBy("_li").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -120,7 +91,7 @@ def late_change_events(t: RetailTables, skew: SkewPolicy | None = None) -> DataF
                   .select("customer_id", "_si", "_li", "_g"))
     hot = (hot_rows.join(in_seq_strip.select("customer_id", "sequence_num", "_b"),
                          ["customer_id", "sequence_num"])
-           .join(F.broadcast(dominating), ["customer_id", "_si", "_li"], "left")
+           .join(dominating, ["customer_id", "_si", "_li"], "left")
            .select(*LATE_COLUMNS, (F.col("_a") + F.col("_b") + F.coalesce(F.col("_g"), F.lit(0)))
                    .alias("overtaken")))
     return cold.unionByName(hot).filter(F.col("overtaken") > 0)

@@ -15,6 +15,7 @@ def update_history(t: RetailTables) -> DataFrame:
     ``customers_cdc`` streaming view, and use that history for the later stages."""
     feed = register_change_feed(t.spark, source_table(t.source_dir, "customers_cdf"))
     history = IncrementalHistory(t.spark, t.store, CUSTOMER_CHANGES, skew=t.skew).run(feed)
+    history = t.store.replace("customers_history", history)
     t._done["customers_history"] = history
     return history
 
@@ -24,9 +25,12 @@ def retail_refresh(t: RetailTables) -> DataFrame:
 
     The order branch and the customer branch do not depend on each other and run
     as concurrent jobs; gold runs after both. A failing stage raises, so the stages
-    after it do not run, and every table written before stays as it was. Returns the
+    after it do not run, and every table written before stays as it was. Repeating it on the
+    same tables picks up the rows that landed since. Returns the
     gold rows.
     """
+    t.forget()
+
     def orders_branch():
         t.orders_raw()
         return t.orders_clean()

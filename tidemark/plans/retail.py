@@ -25,8 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import line_total
-from tidemark.operators.joins import attach_current
-from tidemark.operators.aggregates import group_totals
+from tidemark.operators.aggregates import fanout_totals
 from tidemark.operators.quality import Expectation, QualityGuard, expectations_from_rules
 from tidemark.operators.scd2 import ChangeSpec, current_versions, sequence_changes
 from tidemark.operators.skew import SkewPolicy
@@ -73,7 +72,7 @@ def publish_clean(store: TableStore, lines: DataFrame, name: str = "orders_clean
     and the previous contents of ``name`` stay current. Violation counts per rule are
     kept with the published table (``store.metrics(name)``).
     """
-    guard = QualityGuard(rules or ORDERS_CLEAN_RULES, dataset=name)
+    guard = QualityGuard(ORDERS_CLEAN_RULES if rules is None else rules, dataset=name)
     kept = guard.apply(lines.select(*(columns or CLEAN_COLUMNS)))
     return store.replace(name, kept, check=guard.check)
 
@@ -109,6 +108,10 @@ class RetailTables:
         root = root or f"{shared_root(spark)}/tidemark/{uuid.uuid4().hex}"
         return cls(spark, source_dir, TableStore(spark, root), skew)
 
+    def forget(self) -> None:
+        """Build every stage anew when it is next asked for."""
+        self._done.clear()
+
     def _once(self, name, build):
         """Build a stage once; concurrent callers of the same stage wait for it."""
         with self._locks.setdefault(name, threading.Lock()):
@@ -158,10 +161,10 @@ class RetailTables:
     def orders_curated(self) -> DataFrame:
         def build():
             run_branches(self.orders_clean, self.customers_history)
-            attributed = attach_current(self.orders_clean(), self.customers_current(),
-                                        ["customer_id"], ["tier"])
-            gold = group_totals(attributed, ["tier"], amount="line_total",
-                                count_col="order_id")
+            # Summed per customer before the join, so order rows are not shuffled.
+            gold = fanout_totals(self.orders_clean(), self.customers_current(),
+                                 ["customer_id"], "tier", amount="line_total",
+                                 count_col="order_id")
             return self.store.replace("orders_curated", gold)
         return self._once("orders_curated", build)
 

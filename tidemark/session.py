@@ -32,13 +32,19 @@ def build_session(master: str | None = None, app_name: str = "tidemark",
     return builder.getOrCreate()
 
 
+def is_local(master: str) -> bool:
+    """Whether the session runs in one process rather than on a cluster."""
+    return master == "local" or master.startswith("local[")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder the cluster shares for checkpoints, from ``spark.checkpoint.dir``.
 
     Jobs keep their tables and stream checkpoints below it, so a lost executor or
     a restarted driver finds them again. Only when the session names no such folder
     (a local run or a test) is a fresh local folder made and set as the checkpoint
-    directory.
+    directory; on a cluster the setting is required, because executors can't read files
+    from each other's disks.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -46,5 +52,7 @@ def shared_root(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
         "spark.checkpoint.dir", None)
+    if not configured and not is_local(sc.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tidemark-"))
     return sc.getCheckpointDir()

@@ -33,7 +33,7 @@ class CleanOrdersStream:
         self.spark = spark
         self.store = store
         self.name = name
-        self.rules = rules or ORDERS_CLEAN_RULES
+        self.rules = ORDERS_CLEAN_RULES if rules is None else rules
         self.checkpoint = f"{store.root}/_streams/{name}"
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
