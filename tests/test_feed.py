@@ -4,8 +4,8 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.helpers import change, rows, tables, write_source
-from tidemark.plans import customers, feed
+from tests.helpers import change, order, rows, tables, write_source
+from tidemark.plans import customers, deliveries, feed
 from tidemark.functions.overtaking import count_overtaking
 
 
@@ -68,3 +68,14 @@ def test_hot_customer_split_matches_brute_force(spark, scratch):
                  SkewPolicy(rows_per_task=40, sample_fraction=1.0)]:
         got = rows(feed.late_change_events(t, skew), "customer_id", "sequence_num", "overtaken")
         assert got == want
+
+
+def test_late_orders_and_repeated_lines(spark, scratch):
+    late = order(1, "C1", 2, "1.25", seq=10, landed=9)
+    t = tables(spark, write_source(spark, scratch, [
+        late, late, order(2, "C2", 1, "3.00", seq=20, landed=4), order(3, "C3", 1, None, seq=30, landed=6),
+        order(4, "C4", 1, "1.00", seq=15, landed=4), order(None, "C5", 1, "1.00", seq=99, landed=0)]))
+    assert rows(deliveries.duplicate_order_lines(t), "order_id", "copies") == [(1, 2)]
+    for block in (1_000_000, 2):  # with the smaller one, sequences are cut into ranges
+        got = rows(deliveries.late_landed_orders(t, block), "order_id", "late_microseconds", "lines", "revenue")
+        assert got == [(1, 5 * 3_600_000_000, 2, 5.0)]

@@ -12,6 +12,8 @@ from tidemark.plans import jobs
 from tidemark.plans.sql import reference_sql
 
 CASES = {
+    "duplicate_order_lines": "repeated_order_lines",
+    "late_landed_orders": "orders_landed_late",
     "customers_current": "current_customers",
     "customer_version_counts": "versions_per_customer",
     "deleted_customers": "customers_deleted_last",

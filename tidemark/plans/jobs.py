@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import attribution, customers, feed, refresh, rules
+from tidemark.plans import attribution, customers, deliveries, feed, refresh, rules
 from tidemark.plans.retail import RetailTables, utc
 from tidemark.sources.readers import source_table
 from tidemark.streaming.feed import drain, register_change_feed
@@ -52,6 +52,14 @@ def order_line_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return _tables(spark, source_dir).order_lines()
 
 
+def duplicate_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return deliveries.duplicate_order_lines(_tables(spark, source_dir))
+
+
+def late_landed_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return deliveries.late_landed_orders(_tables(spark, source_dir))
+
+
 # -- streams ------------------------------------------------------------------
 
 def customers_cdc(spark: SparkSession, source_dir: str) -> DataFrame:
