@@ -14,6 +14,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import edges_reached
+
 BUCKETS = 64
 # A word is a run without white space; longer ones count as several, so that texts written
 # without spaces have k-mers too.
@@ -78,6 +80,8 @@ def printed(components: Column) -> Column:
     return F.sha2(F.array_join(components.cast("array<string>"), ","), 256)
 
 
+# The edges between ranges are part of the plan and their first ids go to the driver. A larger
+# table has longer ranges, each still sorted in one task with spilling.
 MOST_BLOCKS = 2**16
 
 
@@ -88,11 +92,7 @@ def in_id_blocks(docs: DataFrame, rows_per_block: int) -> DataFrame:
         return docs.withColumn("_block", F.lit(0))
     cuts = docs.approxQuantile("id", [i / blocks for i in range(1, blocks)], 0.2 / blocks)
     edges = sorted({int(c) for c in cuts})
-    table = F.split(F.lit(",".join(map(str, edges))), ",").cast("array<bigint>")
-    steps = F.array(*(F.lit(2**i) for i in reversed(range(len(edges).bit_length()))))
-    # Binary search: the number of edges that are not above the id.
-    return docs.withColumn("_block", F.aggregate(steps, F.lit(0), lambda at, step: F.when(
-        F.get(table, at + step - 1) <= F.col("id"), at + step).otherwise(at)))
+    return docs.withColumn("_block", edges_reached(edges, F.col("id"), F.lit(0), F.lit(len(edges))))
 
 
 def compare_with_edited(docs: DataFrame, rows_per_block: int = 1024) -> DataFrame:
