@@ -91,8 +91,3 @@ def utf8_texts(column: pa.Array) -> Iterator[bytes | None]:
     """The UTF-8 bytes of each text of an Arrow string column; None for null."""
     for value in column.cast(pa.large_binary()):
         yield value.as_py()
-
-
-def as_long(h: np.ndarray) -> np.ndarray:
-    """The same 64 bits as signed numbers, Spark's bigint."""
-    return h.view(np.int64)
