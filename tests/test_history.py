@@ -184,14 +184,14 @@ def test_composite_keys_and_timestamp_sequence(spark):
     def at(day):
         return datetime(2026, 1, day, tzinfo=timezone.utc)
 
-    spec = ChangeSpec(keys=("store", "sku"), sequence="changed_at", operation="op",
-                      columns=("price",), start="valid_from", end="valid_to")
+    spec = ChangeSpec(keys=("store", "sku"), sequence="changed_at", delete_when="op = 'D'",
+                      columns=("price",), left_out=("op",), start="valid_from", end="valid_to")
     events = spark.createDataFrame(
         [("S1", "A", 10, "I", at(1), "feed-1"), ("S1", "A", 12, "U", at(5), "feed-2"),
          ("S1", "B", 7, "I", at(2), "feed-1"), ("S2", "A", 9, "I", at(3), "feed-1"),
          ("S1", "A", 12, "D", at(9), "feed-3"), ("S1", "A", 11, "U", at(3), "feed-3")],
         "store string, sku string, price int, op string, changed_at timestamp, source string")
-    changes = sequence_changes(events, ChangeSpec(**{**spec.__dict__, "delete_value": "D"}))
+    changes = sequence_changes(events, spec)
     got = rows(changes.history())
     changes.check()
     assert changes.history().columns == ["store", "sku", "price", "valid_from", "valid_to"]

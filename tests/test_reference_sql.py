@@ -14,6 +14,7 @@ from tidemark.plans.sql import reference_sql
 CASES = {
     "duplicate_order_lines": "repeated_order_lines",
     "late_landed_orders": "orders_landed_late",
+    "gold_by_refresh_day": "revenue_by_tier_per_refresh_day",
     "customers_current": "current_customers",
     "customer_version_counts": "versions_per_customer",
     "deleted_customers": "customers_deleted_last",

@@ -1,7 +1,7 @@
 """Type 2 slowly changing dimensions from change events.
 
 Each key's events are ordered by their sequence value, never by arrival. Every event
-whose operation is not the delete value opens a version valid from its own sequence
+for which the delete predicate is not true opens a version valid from its own sequence
 (inclusive) to the sequence of the key's next event of any kind (exclusive), or open
 when none follows. A delete closes the version before it and adds none, but it is
 kept in the sequenced changes, so an older event arriving later stays closed. The
@@ -23,9 +23,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, MapType
 
-from tidemark.functions.columns import is_delete
+from tidemark.functions.columns import holds
 from tidemark.operators.skew import BLOCK, SkewPolicy, find_hot_keys, with_blocks
 
 DELETED = "_deleted"
@@ -34,18 +34,28 @@ NEXT = "_next"
 
 @dataclass(frozen=True)
 class ChangeSpec:
-    """How a change feed maps onto a history: key columns, the sequence column, the
-    operation column and its delete value, the tracked columns kept in the history
-    (every other column is left out) and the names of the validity bounds."""
+    """How a change feed maps onto a history.
+
+    ``delete_when`` is an SQL predicate over the columns named here; an event is a delete
+    only where it is true. ``columns`` are kept in the history. ``left_out`` are not, but
+    events with the same key and sequence must agree in them too. Other columns of the
+    feed are not read. ``start`` and ``end`` name the validity bounds.
+    """
 
     keys: tuple[str, ...]
     sequence: str
-    operation: str
+    delete_when: str
     columns: tuple[str, ...]
-    delete_value: str = "DELETE"
+    left_out: tuple[str, ...] = ()
     start: str = "__START_AT"
     end: str = "__END_AT"
 
+    @property
+    def payload(self) -> list[str]:
+        """The columns read beside the keys and the sequence."""
+        return [c for c in dict.fromkeys((*self.columns, *self.left_out))
+                if c not in (*self.keys, self.sequence)]
+
 
 class ChangeFeedError(ValueError):
     """The change events do not define a history."""
@@ -53,8 +63,8 @@ class ChangeFeedError(ValueError):
 
 class SequencedChanges:
     """Distinct events per key in sequence order, deletes included, each with the
-    sequence of the key's next event. ``frame`` has the key and tracked columns, the
-    operation, the sequence, ``_deleted`` and ``_next``."""
+    sequence of the key's next event. ``frame`` has the keys, the payload columns, the
+    sequence, ``_deleted`` and ``_next``."""
 
     def __init__(self, frame: DataFrame, spec: ChangeSpec, observation: Observation):
         self.frame = frame
@@ -84,9 +94,11 @@ def sequence_changes(events: DataFrame, spec: ChangeSpec,
                      skew: SkewPolicy | None = None) -> SequencedChanges:
     """Order the events of each key by sequence and link each to the next one."""
     skew = skew or SkewPolicy()
-    keys, seq, op = list(spec.keys), spec.sequence, spec.operation
-    cols = list(spec.columns)
-    ev = events.select(*keys, *cols, op, seq)
+    keys, seq, cols = list(spec.keys), spec.sequence, spec.payload
+    # Maps can't be compared; their sorted entries can.
+    maps = [c for c in cols if isinstance(events.schema[c].dataType, MapType)]
+    ev = events.select(*keys, *cols, seq).withColumns(
+        {c: F.sort_array(F.map_entries(c)) for c in maps})
 
     hot = None
     if isinstance(events.schema[seq].dataType, IntegralType):
@@ -95,15 +107,15 @@ def sequence_changes(events: DataFrame, spec: ChangeSpec,
 
     # One shuffle by (key, block): the de-duplication and the window below both
     # reuse that partitioning.
-    content = F.struct(*[F.col(c) for c in cols], F.col(op))
+    content = F.struct(seq, *cols)
     grouped = (ev.repartition(*keys, BLOCK)
                .groupBy(*keys, BLOCK, seq)
                .agg(F.min(content).alias("_lo"), F.max(content).alias("_hi"),
                     F.count(F.lit(1)).alias("_copies")))
     in_block = Window.partitionBy(*keys, BLOCK).orderBy(seq)
     linked = grouped.select(
-        *keys, BLOCK, seq, *[F.col("_lo")[c].alias(c) for c in cols],
-        F.col("_lo")[op].alias(op), F.col("_copies"),
+        *keys, BLOCK, seq, *[(F.map_from_entries(F.col("_lo")[c]) if c in maps else F.col("_lo")[c])
+                             .alias(c) for c in cols], F.col("_copies"),
         (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("_conflict"),
         F.lead(seq).over(in_block).alias(NEXT))
 
@@ -129,9 +141,7 @@ def sequence_changes(events: DataFrame, spec: ChangeSpec,
         observation, F.count_if(nulls).alias("null_keys"),
         F.count_if(F.col("_conflict")).alias("conflicts"),
         F.coalesce(F.sum("_copies"), F.lit(0)).alias("events"))
-    frame = checked.select(*keys, *cols, op, seq,
-                           is_delete(F.col(op), spec.delete_value).alias(DELETED),
-                           F.col(NEXT))
+    frame = checked.select(*keys, *cols, seq, holds(spec.delete_when).alias(DELETED), F.col(NEXT))
     return SequencedChanges(frame, spec, observation)
 
 

@@ -66,7 +66,7 @@ def deleted_customers(t: RetailTables) -> DataFrame:
     """Customers whose latest change is a delete, with its sequence and the number of
     versions they had before."""
     return (last_events(t.change_feed())
-            .filter(F.col("last_operation") == F.lit(CUSTOMER_CHANGES.delete_value))
+            .filter(is_delete(F.col("last_operation")))
             .select("customer_id", F.col("last_sequence").alias("deleted_at_seq"),
                     F.col("versions").alias("had_versions")))
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import attribution, customers, deliveries, feed, refresh, rules
+from tidemark.plans import attribution, customers, deliveries, feed, refresh, restated, rules
 from tidemark.plans.retail import RetailTables, utc
 from tidemark.sources.readers import source_table
 from tidemark.streaming.feed import drain, register_change_feed
@@ -48,6 +48,10 @@ def retail_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.retail_refresh(_tables(spark, source_dir))
 
 
+def gold_by_refresh_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return restated.gold_by_refresh_day(_tables(spark, source_dir))
+
+
 def order_line_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return _tables(spark, source_dir).order_lines()
 

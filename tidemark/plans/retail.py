@@ -21,8 +21,9 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.functions.columns import line_total
 from tidemark.operators.aggregates import fanout_totals
@@ -30,12 +31,8 @@ from tidemark.operators.quality import Expectation, QualityGuard, expectations_f
 from tidemark.operators.scd2 import ChangeSpec, current_versions, sequence_changes
 from tidemark.operators.skew import SkewPolicy
 from tidemark.session import shared_root
-from tidemark.sources.readers import (
-    read_change_feed,
-    read_orders,
-    read_quality_rules,
-    source_table,
-)
+from tidemark.sources.readers import named_table, source_table, stream_parquet
+from tidemark.sources.schemas import CUSTOMERS_CDF, ORDERS_SOURCE, QUALITY_RULES
 from tidemark.sources.store import TableStore
 
 # The expectations the silver orders declare: two drop rules and one fail rule.
@@ -48,19 +45,21 @@ ORDERS_CLEAN_RULES = [
 # Customers keyed by id, ordered by sequence_num; tier and city are tracked, the
 # operation, sequence and landing time are left out of the history.
 CUSTOMER_CHANGES = ChangeSpec(keys=("customer_id",), sequence="sequence_num",
-                              operation="operation", columns=("tier", "city"))
+                              delete_when="operation = 'DELETE'", columns=("tier", "city"),
+                              left_out=("operation",))
 
 CLEAN_COLUMNS = ["order_id", "customer_id", "quantity", "unit_price", "line_total"]
 LINE_COLUMNS = CLEAN_COLUMNS + ["order_seq"]
 
 
-def order_lines(orders: DataFrame) -> DataFrame:
-    """Typed order lines with their line totals, before any rule is applied."""
+def order_lines(orders: DataFrame, *more: str | Column) -> DataFrame:
+    """Typed order lines with their line totals, before any rule is applied, and ``more``
+    columns of the orders."""
     return orders.select(
         "order_id", "customer_id", "quantity",
         F.col("unit_price").cast("double").alias("unit_price"),
         line_total(F.col("quantity"), F.col("unit_price")).alias("line_total"),
-        "order_seq")
+        "order_seq", *more)
 
 
 def publish_clean(store: TableStore, lines: DataFrame, name: str = "orders_clean",
@@ -85,28 +84,30 @@ def publish_history(store: TableStore, events: DataFrame, name: str = "customers
 
 
 class RetailTables:
-    """The retail tables of one source folder, kept in one table store.
+    """The retail tables built from one set of sources, kept in one table store.
 
-    ``source_dir`` holds ``orders_source.parquet``, ``customers_cdf.parquet`` and
-    ``quality_rules.parquet``. Each stage is computed once per instance.
+    The sources are ``orders_source``, ``customers_cdf`` and ``quality_rules``: Parquet files
+    of these names in ``source_dir`` or, if it is None, tables of the catalog database
+    ``database``. Each stage is computed once per instance.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, store: TableStore,
-                 skew: SkewPolicy | None = None):
+    def __init__(self, spark: SparkSession, source_dir: str | None, store: TableStore,
+                 skew: SkewPolicy | None = None, database: str | None = None):
         self.spark = spark
         self.source_dir = source_dir
+        self.database = database
         self.store = store
         self.skew = skew or SkewPolicy()
         self._done: dict[str, DataFrame] = {}
         self._locks: dict[str, threading.Lock] = {}
 
     @classmethod
-    def open(cls, spark: SparkSession, source_dir: str, root: str | None = None,
-             skew: SkewPolicy | None = None) -> "RetailTables":
-        """Tables for ``source_dir`` in ``root``, by default a new folder below the
+    def open(cls, spark: SparkSession, source_dir: str | None, root: str | None = None,
+             skew: SkewPolicy | None = None, database: str | None = None) -> "RetailTables":
+        """Tables for these sources in ``root``, by default a new folder below the
         session's shared checkpoint folder."""
         root = root or f"{shared_root(spark)}/tidemark/{uuid.uuid4().hex}"
-        return cls(spark, source_dir, TableStore(spark, root), skew)
+        return cls(spark, source_dir, TableStore(spark, root), skew, database)
 
     def forget(self) -> None:
         """Build every stage anew when it is next asked for."""
@@ -121,15 +122,26 @@ class RetailTables:
 
     # -- sources ---------------------------------------------------------------
 
+    def _source(self, name: str, schema: StructType) -> DataFrame:
+        if self.source_dir is None:
+            return named_table(self.spark, f"{self.database}.{name}", schema)
+        return self.spark.read.schema(schema).parquet(source_table(self.source_dir, name))
+
     def orders_source(self) -> DataFrame:
-        return read_orders(self.spark, source_table(self.source_dir, "orders_source"))
+        return self._source("orders_source", ORDERS_SOURCE)
 
     def change_feed(self) -> DataFrame:
-        return read_change_feed(self.spark, source_table(self.source_dir, "customers_cdf"))
+        return self._source("customers_cdf", CUSTOMERS_CDF)
+
+    def change_stream(self) -> DataFrame:
+        """The change feed as a stream of newly landed files."""
+        if self.source_dir is None:
+            return self.spark.readStream.table(f"{self.database}.customers_cdf").select(
+                *CUSTOMERS_CDF.names)
+        return stream_parquet(self.spark, source_table(self.source_dir, "customers_cdf"), CUSTOMERS_CDF)
 
     def declared_rules(self, dataset: str = "orders_clean") -> list[Expectation]:
-        rules = read_quality_rules(self.spark, source_table(self.source_dir, "quality_rules"))
-        return expectations_from_rules(rules, dataset)
+        return expectations_from_rules(self._source("quality_rules", QUALITY_RULES), dataset)
 
     def order_lines(self) -> DataFrame:
         """Typed lines with line totals over every landed order row."""

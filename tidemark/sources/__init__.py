@@ -1,12 +1,6 @@
 """Declared schemas, readers for the landed tables and the committed table store."""
 
-from tidemark.sources.readers import (
-    read_change_feed,
-    read_orders,
-    read_quality_rules,
-    source_table,
-    stream_parquet,
-)
+from tidemark.sources.readers import named_table, source_table, stream_parquet
 from tidemark.sources.schemas import CUSTOMERS_CDF, ORDERS_SOURCE, QUALITY_RULES
 from tidemark.sources.store import TableStore
 
@@ -15,9 +9,7 @@ __all__ = [
     "ORDERS_SOURCE",
     "QUALITY_RULES",
     "TableStore",
-    "read_change_feed",
-    "read_orders",
-    "read_quality_rules",
+    "named_table",
     "source_table",
     "stream_parquet",
 ]

@@ -1,4 +1,4 @@
-"""Readers for the landed tables, always with their declared schema."""
+"""Readers for landed files and for tables known by name."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidemark.sources import fs
-from tidemark.sources.schemas import CUSTOMERS_CDF, ORDERS_SOURCE, QUALITY_RULES
 
 
 def source_table(source_dir: str, name: str) -> str:
@@ -14,16 +13,11 @@ def source_table(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_orders(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(ORDERS_SOURCE).parquet(path)
-
-
-def read_change_feed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(CUSTOMERS_CDF).parquet(path)
-
-
-def read_quality_rules(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(QUALITY_RULES).parquet(path)
+def named_table(spark: SparkSession, name: str, schema: StructType | None = None) -> DataFrame:
+    """A catalog table or view with all files it has by now, or its columns of ``schema``."""
+    spark.catalog.refreshTable(name)
+    table = spark.table(name)
+    return table if schema is None else table.select(*schema.names)
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType,

@@ -75,6 +75,11 @@ class TableStore:
         path = self.snapshot(name, before)
         return None if path is None else self._read_segment(path)
 
+    def register(self, name: str, database: str) -> None:
+        """Make the newest snapshot of ``name`` the catalog view ``database.name``."""
+        path = self.snapshot(name).replace("`", "``")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{path}`")
+
     def read_partition(self, name: str, column: str, value: str,
                        before: int | None = None) -> DataFrame | None:
         """Read one partition folder of the newest snapshot, without its partition column."""

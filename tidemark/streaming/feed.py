@@ -12,9 +12,12 @@ def register_change_feed(spark: SparkSession, path: str, name: str = "customers_
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Register the change feed at ``path``, read as a stream with its declared schema,
     as the temporary view ``name``. Nothing is stored; readers consume the view."""
-    stream = stream_parquet(spark, path, CUSTOMERS_CDF, max_files_per_trigger)
+    return named_stream(stream_parquet(spark, path, CUSTOMERS_CDF, max_files_per_trigger), name)
+
+
+def named_stream(stream: DataFrame, name: str = "customers_cdc") -> DataFrame:
     stream.createOrReplaceTempView(name)
-    return spark.table(name)
+    return stream.sparkSession.table(name)
 
 
 def drain(stream: DataFrame, path: str, checkpoint: str) -> DataFrame:

@@ -50,7 +50,7 @@ class IncrementalHistory:
 
     def _events(self, df: DataFrame) -> DataFrame:
         s = self.spec
-        return df.select(*s.keys, *s.columns, s.operation, s.sequence)
+        return df.select(*s.keys, *s.payload, s.sequence)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         s = self.spec
@@ -61,13 +61,12 @@ class IncrementalHistory:
         if previous is None:
             merged, untouched = new, None
         else:
-            stored = previous.select(*keys, *s.columns, s.operation,
-                                     F.col(s.start).alias(s.sequence))
+            stored = previous.select(*keys, *s.payload, F.col(s.start).alias(s.sequence))
             merged = stored.join(touched, keys, "left_semi").unionByName(new)
             untouched = previous.join(touched, keys, "left_anti")
         changes = sequence_changes(merged, s, self.skew)
         rebuilt = changes.frame.select(
-            *keys, *s.columns, s.operation, F.col(s.sequence).alias(s.start),
+            *keys, *s.payload, F.col(s.sequence).alias(s.start),
             F.col(NEXT).alias(s.end), F.col(DELETED).alias(STATE_FLAG))
         state = rebuilt if untouched is None else untouched.unionByName(rebuilt)
         self.store.replace(self.state, state, check=changes.check, version=batch_id,
@@ -82,4 +81,5 @@ class IncrementalHistory:
                                + [f"{c} string" for c in s.columns]
                                + [f"{s.start} bigint", f"{s.end} bigint"])
             return self.spark.createDataFrame([], schema)
-        return part.select(*s.keys, *s.columns, s.start, s.end)
+        return part.select(*s.keys, *(F.col(s.start).alias(c) if c == s.sequence else F.col(c)
+                                      for c in s.columns), s.start, s.end)
