@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tidemark.llm.spans import Span, digest, outside, written
+from tidemark.llm.spans import Span, beyond, digest, written
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -183,7 +183,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     ``n_email, n_ip, n_card, n_phone`` and ``base_sha256`` describe the identifiers that
     stand in the text as such, ``n_disguised`` those found only without disguises, and
-    ``spans`` all of them as ``kind:start:end``. A null text counts as empty; only
+    ``spans`` all of them as ``kind:start:end``. Where a disguise leaves a part of an
+    identifier that is one itself, both are listed. A null text counts as empty; only
     ``doc_id`` and ``text`` are read.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,7 +193,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
             for value in batch["text"]:
                 text = value.as_py() or ""
                 base = identifiers(text)
-                more = outside(disguised_identifiers(text), base)
+                more = beyond(disguised_identifiers(text), base)
                 every = sorted(base + more, key=lambda s: (KINDS.index(s[0]), s[1]))
                 out.append([sum(s[0] == kind for s in base) for kind in KINDS]
                            + [len(more), digest(base), written(every)])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left
 from collections.abc import Iterable
 
 Span = tuple[str, int, int]  # kind, start, end; code points, end exclusive
@@ -27,3 +28,14 @@ def outside(new: Iterable[Span], taken: list[Span]) -> list[Span]:
             kept.append((kind, start, end))
             last = end
     return kept
+
+
+def beyond(new: Iterable[Span], known: Iterable[Span]) -> list[Span]:
+    """The new spans that no known one of their kind covers; known ones of a kind are disjoint."""
+    known = sorted(known)
+
+    def covered(kind: str, start: int, end: int) -> bool:
+        at = bisect_left(known, (kind, start + 1)) - 1
+        return at >= 0 and known[at][0] == kind and known[at][2] >= end
+
+    return [span for span in new if not covered(*span)]
