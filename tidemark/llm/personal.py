@@ -112,23 +112,43 @@ _UNUSUAL = re.compile("[^\x00-\x9f\xa1-\xac\xae-ɏ]")
 _WRITTEN_AS = {word: str(n) for n, words in enumerate(DIGIT_WORDS) for word in words.split()}
 _WRITTEN_AS |= {"dot": ".", "plus": "+"}
 _NUMBER_WORD = "|".join(sorted(_WRITTEN_AS, key=len, reverse=True))
+_DIGIT_WORD = "|".join(sorted(_WRITTEN_AS.keys() - {"dot", "plus"}, key=len, reverse=True))
 _BRACKETED = r"\s?[\[({<]\s?(?:%s)\s?[\])}>]\s?"
 _DOT = rf"{_BRACKETED % '(?:dot|[.])'}|(?<=\w) dot (?=\w)"
+# Number words that end in a digit; beside digits or a plus sign, one is enough. Alone after
+# digits, "one" and "un" go with the words that follow.
+_NUMBER = rf"(?:(?:{_NUMBER_WORD})[ -])*(?:{_DIGIT_WORD})\b"
+_ARTICLE = rf"(?:one|un)\b(?![ .-]\(?(?:[0-9]|(?:{_NUMBER_WORD})\b))"
+_BESIDE_DIGITS = (rf"(?:(?<=\+)|(?<=[0-9+)][ .-])(?!{_ARTICLE})|(?<=[0-9] dot )){_NUMBER}"
+                  rf"|\b{_NUMBER}(?=(?: dot |[ .-]\(?)[0-9])|\bplus (?=[0-9])")
+# A host whose last label can end a domain: in one case, and not the ending of a file's name.
+_HOST = (r"(?!www\.)(?:[\w-]+\.)+(?!(?:html?|php|txt|json|xml|ya?ml|js|css|csv|log|pdf|docx?|xlsx?"
+         r"|jpe?g|png|gif|java|cpp|exe|dll)\b)(?-i:[a-z]{2,}|[A-Z]{2,})(?![\w/-])")
 # Each group names the plain text it stands for; number words are rewritten one by one.
 _DISGUISE = re.compile(
     rf"(?P<hidden>[\xad​-‍⁠﻿]+)"
-    rf"|(?P<number>\b(?:{_NUMBER_WORD})(?:[ -](?:{_NUMBER_WORD})){{3,}}\b)"
+    rf"|(?P<number>\b(?:{_NUMBER_WORD})(?:[ -](?:{_NUMBER_WORD})){{2,}}[ -](?:{_DIGIT_WORD})\b|{_BESIDE_DIGITS})"
     rf"|(?P<at>{_BRACKETED % '(?:at|@)'}|(?<=\w) at (?=[\w.-]+(?:{_DOT}))"
-    rf"|(?<=[0-9]) at (?=[\w-]+\.[a-z]))"
+    rf"|(?<=[0-9]) at (?=[\w-]+\.[a-z])|(?<=\w) at (?={_HOST}))"
     rf"|(?P<dot>{_DOT})", re.IGNORECASE)
-_SIGN_CUE = re.compile(r"[\[({<]\s?(?:[aA][tT]|[dD][oO][tT]|[@.])\s?[\])}>]|[0-9] at [\w-]+\.")
+_SIGN_CUE = re.compile(r"[\[({<]\s?(?:[aA][tT]|[dD][oO][tT]|[@.])\s?[\])}>]")
+_AT_CUE = re.compile(r" at [\w-]+\.\w")
+_NUMBER_CUE = re.compile(rf"[0-9+)][ .-]?(?:{_NUMBER_WORD})\b")
+# Starts at digits, which are rare, and looks back from them for a number word.
+_AFTER_WORD = re.compile(r"[0-9](?:(?<=[^\W\d_][ .-][0-9])|(?<=[^\W\d_][ .-]\([0-9]))")
+_ENDS_IN_NUMBER = re.compile(rf"\b(?:{_NUMBER_WORD})[ .-]\(?$")
 _WORD = re.compile(r"[^ -]+")
 
 
 def may_be_disguised(text: str) -> bool:
     """A cheap test that every text with a disguise passes."""
     low = text.lower()
-    if " dot " in low or _SIGN_CUE.search(text) or not text.isascii() and _UNUSUAL.search(text):
+    if (" dot " in low or _AT_CUE.search(low) or _SIGN_CUE.search(text)
+            or not text.isascii() and _UNUSUAL.search(text)):
+        return True
+    if _NUMBER_CUE.search(low) or any(
+            _ENDS_IN_NUMBER.search(low, max(0, m.start() - 10), m.start())
+            for m in _AFTER_WORD.finditer(low)):
         return True
     words = low.replace("-", " ").split(" ")
     return b"\1\1\1\1" in bytes(map(_WRITTEN_AS.__contains__, words))
