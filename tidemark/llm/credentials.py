@@ -2,12 +2,15 @@
 
 Whether a string is random is measured by compression. zstandard is primed with common
 identifiers and the text around the candidate; what the candidate adds to the compressed
-size is its novelty. Words and code add little, keys and tokens nearly all their bits.
+size, against what a random string in its place adds, is its novelty. Words and code add
+little, keys and tokens as much as the random string, also among others of their like.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -51,8 +54,22 @@ def known_shapes(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits)
+
+
+def random_like(candidate: str) -> str:
+    """A fixed random string as long as the candidate, of the same classes of characters."""
+    used = set(candidate)
+    letters = used - set(string.digits)
+    if letters <= set("abcdef") or letters <= set("ABCDEF"):
+        alphabet = string.digits + ("abcdef" if letters & set("abcdef") else "ABCDEF" if letters else "")
+    else:
+        alphabet = "".join(c for c in _CLASSES if used & set(c)) + "".join(sorted(used & set("+/_=-")))
+    return "".join(random.Random(7).choices(alphabet, k=len(candidate)))
+
+
 class NoveltyMeter:
-    """Compressed bytes that a string adds to its surroundings, per byte of the string."""
+    """Compressed bytes that a string adds to its surroundings, against a random string's."""
 
     def __init__(self, identifiers: str):
         import zstandard
@@ -62,10 +79,12 @@ class NoveltyMeter:
         self.compressor = zstandard.ZstdCompressor(level=3, dict_data=prior)
 
     def novelty(self, before: str, candidate: str, after: str) -> float:
-        around = f"{after}\n{before}".encode()
-        own = candidate.encode()
-        return (len(self.compressor.compress(around + own))
-                - len(self.compressor.compress(around))) / len(own)
+        # A secret that is repeated nearby is as much of one.
+        around = f"{after}\n{before}".replace(candidate, "").encode()
+        alone = len(self.compressor.compress(around))
+        own, chance = (len(self.compressor.compress(around + text.encode())) - alone
+                       for text in (candidate, random_like(candidate)))
+        return own / max(1, min(chance, len(candidate)))
 
 
 def novel_strings(text: str, meter: NoveltyMeter, taken: list[Span], least: float,
@@ -86,7 +105,7 @@ def find_credentials(docs: DataFrame, identifiers: str = IDENTIFIERS, least: flo
     """Secrets of every whole text, one row per document.
 
     ``n_assign, n_access, n_hex`` and ``base_sha256`` describe the known shapes, ``n_novel``
-    the strings reported for their novelty alone (``least`` compressed bytes per byte), and
+    the strings reported for their novelty alone (at least ``least`` of a random string's), and
     ``spans`` all of them as ``kind:start:end``. A null text counts as empty; only
     ``doc_id`` and ``text`` are read.
     """
