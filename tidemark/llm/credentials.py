@@ -87,17 +87,46 @@ class NoveltyMeter:
         return own / max(1, min(chance, len(candidate)))
 
 
+def strings_near_sensitive_words(text: str, reach: int) -> list[tuple[int, int]]:
+    """Long strings of the blocks that come within ``reach`` characters of a sensitive word.
+
+    Strings with no more than ``reach`` characters between them are one block. A string with
+    a sensitive word inside is also listed from that word on, and from behind it.
+    """
+    words = [m.span() for m in SENSITIVE.finditer(text)]
+    if not words:
+        return []
+    found: list[tuple[int, int]] = []
+    block: list[tuple[int, int]] = []
+    near, at = False, 0
+    for m in _CANDIDATE.finditer(text):
+        start, end = m.span()
+        if block and start - block[-1][1] > reach:
+            found += block if near else []
+            block, near = [], False
+        block.append((start, end))
+        while at < len(words) and words[at][1] + reach < start:
+            at += 1
+        near = near or at < len(words) and words[at][0] - reach <= end
+        inside = at
+        while inside < len(words) and words[inside][0] < end:
+            for part in words[inside]:
+                while part < end and text[part] in "=_-":
+                    part += 1
+                if part > start and end - part >= 16:
+                    found.append((part, end))
+            inside += 1
+    return found + (block if near else [])
+
+
 def novel_strings(text: str, meter: NoveltyMeter, taken: list[Span], least: float,
                   reach: int) -> list[Span]:
-    """Incompressible strings within ``reach`` characters after a sensitive word."""
-    candidates = {}
-    for word in SENSITIVE.finditer(text):
-        for m in _CANDIDATE.finditer(text, word.start(), word.end() + reach):
-            whole = _CANDIDATE.match(text, m.start())
-            candidates[m.start()] = ("novel", *whole.span())
-    return [(kind, start, end) for kind, start, end in outside(candidates.values(), taken)
-            if meter.novelty(text[max(0, start - 500):start], text[start:end],
-                             text[end:end + 500]) >= least]
+    """Incompressible strings near sensitive words, and in one block with such strings."""
+    free = [span for start, end in strings_near_sensitive_words(text, reach)
+            for span in outside([("novel", start, end)], taken)]
+    return outside([(kind, start, end) for kind, start, end in free
+                    if meter.novelty(text[max(0, start - 500):start], text[start:end],
+                                     text[end:end + 500]) >= least], [])
 
 
 def find_credentials(docs: DataFrame, identifiers: str = IDENTIFIERS, least: float = 0.9,
