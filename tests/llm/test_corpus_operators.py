@@ -100,6 +100,15 @@ def test_near_duplicates(spark):
         (0, None, True), (3, 3, True), (3, 3, True)]
 
 
+def test_short_texts_meet_longer_ones_whose_sketch_is_cut(spark):
+    texts = []
+    for i in range(60):  # 48 shingles, and the same with 8 more
+        own = [f"t{i}w{k}" for k in range(60)]
+        texts += [" ".join(own[:52]), " ".join(own)]
+    rows = neardup.near_duplicates(docs(spark, texts)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == {i: i - i % 2 for i in range(120)}
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(9)] + [(None, 3)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long"))

@@ -70,9 +70,10 @@ def families(sketches: DataFrame, percent: int) -> DataFrame:
     """``node, component`` of the texts that share one of their rarest retained values."""
     values = sketches.select("doc_id", "n_shingles", F.explode("sketch").alias("value"))
     shared = values.groupBy("value").count().filter("count > 1")
-    # Of a set that is retained whole, similar ones can miss at most this share.
+    # A similar text has at most this many shingles more than a set that is retained whole, so
+    # its sketch misses no more of them, be it that it lacks them or that they are cut off.
     needed = F.when(F.col("n_shingles") > RETAINED, RAREST).otherwise(
-        F.floor(F.col("n_shingles") * (100 - percent) / 100) + 1)
+        F.floor(F.col("n_shingles") * (100 - percent) / percent) + 1)
     met = (values.join(shared, "value").groupBy("doc_id", "n_shingles")
            .agg(F.sort_array(F.collect_list(F.struct("count", "value"))).alias("met")))
     alone = F.least("n_shingles", F.lit(RETAINED)) - F.size("met")
