@@ -94,7 +94,7 @@ def learn_profiles(docs: DataFrame, per_language: int = 2000) -> dict[str, np.nd
     # One row per language, as many as there will be profiles.
     sizes = labelled.groupBy("lang").count().withColumnRenamed("count", "_n")
     chosen = labelled.join(F.broadcast(sizes), "lang").filter(
-        F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) * F.col("_n") <= float(per_language) * 2**40)
+        F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) <= F.lit(float(per_language) * 2**40) / F.col("_n"))
 
     def bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, total = TextEncoder(), {}
