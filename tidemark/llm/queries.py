@@ -20,6 +20,9 @@ from tidemark.llm import (
     packing,
     personal,
     repeats,
+    resampling,
+    whitening,
+    wordparts,
     wordpieces,
 )
 
@@ -32,6 +35,10 @@ def vocabulary_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def piece_model_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def predicted_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Language of each text, by profiles of the documents that are not held out."""
     docs = documents(spark, source_dir)
@@ -90,3 +97,25 @@ def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = documents(spark, source_dir)
     labels = spark.read.parquet(f"{source_dir}/labels.parquet")
     return mixing.mix(docs, document_kinds(labels), KIND_TARGETS)
+
+
+def encoded_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SentencePiece ids of each text and the text they decode to, as digests."""
+    model = piece_model_file()
+    return wordparts.decode(wordparts.encode(documents(spark, source_dir), model), model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn for their likeness to the benchmark's texts."""
+    target = spark.read.parquet(f"{source_dir}/benchmark.parquet")
+    return resampling.resample(documents(spark, source_dir), target).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Eight whitened coordinates of each embedding; a deviation beyond 64 bits is null."""
+    return whitening.whiten(spark.read.parquet(f"{source_dir}/embeddings.parquet")).withColumn(
+        "deviation", F.expr("try_cast(deviation as long)"))
