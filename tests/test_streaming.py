@@ -58,6 +58,28 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     assert rows(runner.history()) == once == batch_history(spark, LATE_RUNS[0] + LATE_RUNS[1])
 
 
+def test_events_of_one_customer_rewrite_one_bucket(spark, scratch):
+    """The published table can be read by name after every batch, also in the catalog."""
+    store = TableStore(spark, f"{scratch}/tables")
+    runner = IncrementalHistory(spark, store, CUSTOMER_CHANGES, buckets=16)
+    first = [change(f"C{i}", "Gold", "Leeds", "INSERT", 1) for i in range(200)]
+    late = [change("C7", "Silver", "York", "UPDATE", 5)]
+    runner.apply_batch(spark.createDataFrame(first, CUSTOMERS_CDF), 0)
+    before = {t: set(store.read(t).inputFiles()) for t in (runner.name, runner.state)}
+    assert store.bucket_numbers(runner.name) == list(range(16))
+    # The first batch settled the number of buckets.
+    runner = IncrementalHistory(spark, store, CUSTOMER_CHANGES, buckets=99)
+    runner.apply_batch(spark.createDataFrame(late, CUSTOMERS_CDF), 1)
+    for table, files in before.items():
+        new = set(store.read(table).inputFiles()) - files
+        assert len({path.rsplit("/", 1)[0] for path in new}) == 1
+    want = batch_history(spark, first + late)
+    assert rows(store.read("customers_history")) == want
+    store.register("customers_history", "default")
+    assert rows(spark.table("default.customers_history")) == want
+    spark.sql("DROP VIEW default.customers_history")
+
+
 def test_restart_resumes_after_last_committed_run(spark, scratch):
     store = TableStore(spark, f"{scratch}/tables")
     land(spark, f"{scratch}/landing", "run-0", LATE_RUNS[0], CUSTOMERS_CDF)

@@ -11,6 +11,7 @@ from tidemark.plans import attribution, customers, deliveries, feed, refresh, re
 from tidemark.plans.retail import RetailTables, utc
 from tidemark.sources.readers import source_table
 from tidemark.streaming.feed import drain, register_change_feed
+from tidemark.streaming.gold import IncrementalGold
 from tidemark.streaming.history import IncrementalHistory
 from tidemark.streaming.orders import CleanOrdersStream
 from tidemark.sources.readers import stream_parquet
@@ -80,6 +81,13 @@ def customers_history_incremental(spark: SparkSession, source_dir: str) -> DataF
     return IncrementalHistory(spark, t.store, CUSTOMER_CHANGES, skew=t.skew).run(view)
 
 
+def orders_curated_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One triggered run of the incremental gold table over both feeds."""
+    t = _tables(spark, source_dir)
+    orders = stream_parquet(spark, source_table(source_dir, "orders_source"), ORDERS_SOURCE)
+    return IncrementalGold(spark, t.store).run(orders, t.change_stream())
+
+
 def orders_clean_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     orders = stream_parquet(spark, source_table(source_dir, "orders_source"), ORDERS_SOURCE)

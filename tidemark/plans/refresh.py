@@ -16,10 +16,9 @@ def update_history(t: RetailTables) -> DataFrame:
     """Apply newly landed change events to the customer history through the
     ``customers_cdc`` streaming view, and use that history for the later stages."""
     feed = named_stream(t.change_stream())
-    history = IncrementalHistory(t.spark, t.store, CUSTOMER_CHANGES, skew=t.skew).run(feed)
-    history = t.store.replace("customers_history", history)
-    t._done["customers_history"] = history
-    return history
+    t._done["customers_history"] = IncrementalHistory(
+        t.spark, t.store, CUSTOMER_CHANGES, skew=t.skew).run(feed)
+    return t._done["customers_history"]
 
 
 def retail_refresh(t: RetailTables, publish_in: str | None = None) -> DataFrame:

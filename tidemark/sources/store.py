@@ -7,6 +7,8 @@ committed by a small ``_COMMITTED`` marker written only after the data is comple
 the caller's checks have passed. Readers only look at committed segments.
 
 * ``replace`` writes a snapshot; a reader sees the newest committed snapshot.
+* ``replace_buckets`` writes a snapshot of a table kept in buckets: only the buckets that
+  changed are written, the others are listed where an earlier snapshot has them.
 * ``append`` writes one segment per stream batch; a reader sees every committed
   batch once, even if a replayed batch was written twice.
 
@@ -77,21 +79,57 @@ class TableStore:
 
     def register(self, name: str, database: str) -> None:
         """Make the newest snapshot of ``name`` the catalog view ``database.name``."""
-        path = self.snapshot(name).replace("`", "``")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{path}`")
-
-    def read_partition(self, name: str, column: str, value: str,
-                       before: int | None = None) -> DataFrame | None:
-        """Read one partition folder of the newest snapshot, without its partition column."""
+        path = self.snapshot(name)
+        folders = self._meta(path).get("buckets")
+        if folders is None:
+            rows = f"SELECT * FROM parquet.`{path.replace('`', '``')}`"
+        elif folders:
+            rows = f"SELECT * FROM parquet.`{self.table_path(name)}/{{{','.join(folders.values())}}}`"
+        else:
+            rows = "SELECT {} WHERE false".format(", ".join(
+                f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self._schema(path)))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {rows}")
+
+    # -- buckets ---------------------------------------------------------------
+
+    def replace_buckets(self, name: str, df: DataFrame, column: str, numbers: list[int], *,
+                        check: Callable[[], dict | None] | None = None, version: int | None = None) -> None:
+        """Write ``df`` as the new contents of the buckets ``numbers`` of ``name``.
+
+        ``column`` holds the bucket of each row and is not kept. All other buckets stay as in
+        the newest snapshot below ``version``, whose files are not touched. A large bucket is
+        written by several tasks. ``check`` and ``version`` are as in ``replace``.
+        """
+        base = self.snapshot(name, before=version)
+        folders = dict(self._meta(base).get("buckets") or {}) if base else {}
+        version = time.time_ns() if version is None else int(version)
+        segment = f"s-{version:020d}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.table_path(name)}/{segment}"
+
+        def now_in() -> dict:
+            written = set(fs.child_names(self.spark, path))
+            for number in numbers:
+                folders.pop(str(number), None)
+                if f"{column}={number}" in written:
+                    folders[str(number)] = f"{segment}/{column}={number}"
+            return {"schema": json.loads(df.drop(column).schema.json()), "partition_by": [],
+                    "buckets": folders}
+
+        self._write_segment(path, df.hint("rebalance", column), check, [column], now_in)
+
+    def read_buckets(self, name: str, numbers: list[int], before: int | None = None) -> DataFrame | None:
+        """The rows of some buckets in the newest snapshot, optionally with a version below ``before``."""
         path = self.snapshot(name, before)
         if path is None:
             return None
-        schema = self._schema(path)
-        part = StructType([f for f in schema.fields if f.name != column])
-        target = f"{path}/{column}={value}"
-        if not fs.exists(self.spark, target):
-            return self.spark.createDataFrame([], part)
-        return self.spark.read.schema(part).parquet(target)
+        folders = self._meta(path)["buckets"]
+        return self._read_folders(path, [folders[str(n)] for n in numbers if str(n) in folders])
+
+    def bucket_numbers(self, name: str) -> list[int] | None:
+        """The buckets with rows in the newest snapshot; None if it is not kept in buckets."""
+        path = self.snapshot(name)
+        folders = self._meta(path).get("buckets") if path else None
+        return None if folders is None else sorted(map(int, folders))
 
     # -- appended batches ------------------------------------------------------
 
@@ -123,33 +161,44 @@ class TableStore:
 
     # -- internals -------------------------------------------------------------
 
-    def _write_segment(self, segment: str, df: DataFrame, check, partition_by) -> None:
+    def _write_segment(self, segment: str, df: DataFrame, check, partition_by,
+                       describe: Callable[[], dict] | None = None) -> None:
         try:
             writer = df.write.mode("errorifexists")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(segment)
             metrics = check() if check is not None else None
+            layout = describe() if describe is not None else {
+                "schema": json.loads(df.schema.json()), "partition_by": partition_by or []}
         except BaseException:
             fs.remove_own(self.spark, segment)
             raise
         fs.write_text(self.spark, f"{segment}/{MARKER}", json.dumps(
-            {"schema": json.loads(df.schema.json()), "partition_by": partition_by or [],
-             "metrics": metrics if isinstance(metrics, dict) else None}))
+            {**layout, "metrics": metrics if isinstance(metrics, dict) else None}))
 
     def metrics(self, name: str) -> dict | None:
         """What the check of the newest snapshot of ``name`` returned when it was committed."""
         path = self.snapshot(name)
-        if path is None:
-            return None
-        return json.loads(fs.read_text(self.spark, f"{path}/{MARKER}")).get("metrics")
+        return None if path is None else self._meta(path).get("metrics")
+
+    def _meta(self, segment: str) -> dict:
+        return json.loads(fs.read_text(self.spark, f"{segment}/{MARKER}"))
 
     def _schema(self, segment: str) -> StructType:
-        meta = json.loads(fs.read_text(self.spark, f"{segment}/{MARKER}"))
-        return StructType.fromJson(meta["schema"])
+        return StructType.fromJson(self._meta(segment)["schema"])
+
+    def _read_folders(self, segment: str, folders: list[str]) -> DataFrame:
+        """Buckets listed by a snapshot, each below the table's folder."""
+        schema, table = self._schema(segment), segment.rsplit("/", 1)[0]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*(f"{table}/{folder}" for folder in folders))
 
     def _read_segment(self, segment: str) -> DataFrame:
-        meta = json.loads(fs.read_text(self.spark, f"{segment}/{MARKER}"))
+        meta = self._meta(segment)
+        if meta.get("buckets") is not None:
+            return self._read_folders(segment, list(meta["buckets"].values()))
         schema = StructType.fromJson(meta["schema"])
         parts = meta["partition_by"]
         if parts:

@@ -3,34 +3,57 @@
 Each triggered run applies the events landed since the last completed run. The state
 is a table of every distinct event, deletes included, linked to the next event of its
 key (the sequenced changes of ``tidemark.operators.scd2``); the published history is
-its non-delete part. A batch only rebuilds the keys it touches: their stored events
-plus the new ones are sequenced again, and the untouched keys are copied over. So a
-late event lands mid-history, and a delete stays remembered for events older than it
-that arrive later.
+its non-delete part. So a late event lands mid-history, and a delete stays remembered for
+events older than it that arrive later.
+
+Both tables are kept in buckets by a hash of the key. A batch reads and writes only the
+buckets of the keys it touches: their stored events plus the new ones are sequenced again,
+and the other keys of these buckets are copied. A run with events of one customer writes one
+bucket, however large the history is.
 
 Replays are harmless: batch ``n`` reads the newest state committed before ``n`` and
 writes state version ``n``, so writing it twice gives the same table. Progress is in
 the stream checkpoint, so a restart after a stop resumes at the first batch not
-committed. A run with no new files does nothing.
+committed. A run with no new files changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.scd2 import DELETED, NEXT, ChangeSpec, sequence_changes
 from tidemark.operators.skew import SkewPolicy
 from tidemark.sources.store import TableStore
 
-STATE_FLAG = "deleted"
+BUCKET = "_bucket"
+STATE_FLAG = "_is_delete"
+
+
+def bucket_of(keys: list[str], buckets: int) -> Column:
+    """The bucket of a row, from 0, by a hash of its keys."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int").alias(BUCKET)
+
+
+def touched_buckets(rows: DataFrame, keys: list[str], buckets: int) -> list[int]:
+    """The buckets that have keys of ``rows``: at most ``buckets`` numbers."""
+    return sorted(row[0] for row in rows.select(bucket_of(keys, buckets)).distinct().collect())
+
+
+def settled_buckets(store: TableStore, state: str, wanted: int) -> int:
+    """The number of buckets ``state`` was first written with, else ``wanted``."""
+    return (store.metrics(state) or {}).get("buckets", wanted)
 
 
 class IncrementalHistory:
-    """Keeps the history ``name`` in ``store`` current from the streaming ``feed``."""
+    """Keeps the history ``name`` in ``store`` current from the streaming ``feed``.
+
+    ``buckets`` is set by the first batch and stays. Choose it so that a bucket of the final
+    history is some hundred megabytes; a bucket with a hot key may be larger.
+    """
 
     def __init__(self, spark: SparkSession, store: TableStore, spec: ChangeSpec,
-                 name: str = "customers_history", skew: SkewPolicy | None = None):
+                 name: str = "customers_history", skew: SkewPolicy | None = None, buckets: int = 32):
         self.spark = spark
         self.store = store
         self.spec = spec
@@ -38,29 +61,33 @@ class IncrementalHistory:
         self.state = f"{name}__changes"
         self.skew = skew or SkewPolicy()
         self.checkpoint = f"{store.root}/_streams/{name}"
+        self.buckets = settled_buckets(store, self.state, buckets)
 
     def run(self, feed: DataFrame) -> DataFrame:
         """One triggered update: apply every available new event, then return the
-        published history."""
+        published history, which can also be read from the store by its name."""
         query = (feed.writeStream.foreachBatch(self.apply_batch)
                  .option("checkpointLocation", self.checkpoint)
                  .trigger(availableNow=True).start())
         query.awaitTermination()
+        if self.store.snapshot(self.name) is None:
+            self.store.replace(self.name, self._published(self.spark.createDataFrame([], feed.schema).select(
+                "*", F.col(self.spec.sequence).alias(self.spec.start),
+                F.col(self.spec.sequence).alias(self.spec.end))))
         return self.history()
 
-    def _events(self, df: DataFrame) -> DataFrame:
-        s = self.spec
-        return df.select(*s.keys, *s.payload, s.sequence)
-
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         s = self.spec
         keys = list(s.keys)
-        new = self._events(batch)
-        touched = new.select(*keys).distinct()
-        previous = self.store.read(self.state, before=batch_id)
+        new = batch.select(*keys, *s.payload, s.sequence)
+        numbers = touched_buckets(new, keys, self.buckets)
+        if not numbers:
+            return
+        previous = self.store.read_buckets(self.state, numbers, before=batch_id)
         if previous is None:
             merged, untouched = new, None
         else:
+            touched = new.select(*keys).distinct()
             stored = previous.select(*keys, *s.payload, F.col(s.start).alias(s.sequence))
             merged = stored.join(touched, keys, "left_semi").unionByName(new)
             untouched = previous.join(touched, keys, "left_anti")
@@ -69,17 +96,24 @@ class IncrementalHistory:
             *keys, *s.payload, F.col(s.sequence).alias(s.start),
             F.col(NEXT).alias(s.end), F.col(DELETED).alias(STATE_FLAG))
         state = rebuilt if untouched is None else untouched.unionByName(rebuilt)
-        self.store.replace(self.state, state, check=changes.check, version=batch_id,
-                           partition_by=[STATE_FLAG])
+        self.store.replace_buckets(
+            self.state, state.select("*", bucket_of(keys, self.buckets)), BUCKET, numbers, version=batch_id,
+            check=lambda: {**changes.check(), "buckets": self.buckets})
+        self._publish(numbers)
+
+    def _publish(self, numbers: list[int]) -> None:
+        """Bring the published buckets up to date; all if the table was not published so before."""
+        if self.store.bucket_numbers(self.name) is None:
+            numbers = self.store.bucket_numbers(self.state)
+        state = self.store.read_buckets(self.state, numbers).filter(~F.col(STATE_FLAG))
+        self.store.replace_buckets(self.name, self._published(state, bucket_of(list(self.spec.keys), self.buckets)),
+                                   BUCKET, numbers)
+
+    def _published(self, state: DataFrame, *more: Column) -> DataFrame:
+        s = self.spec
+        return state.select(*s.keys, *(F.col(s.start).alias(c) if c == s.sequence else F.col(c)
+                                       for c in s.columns), s.start, s.end, *more)
 
     def history(self) -> DataFrame:
         """The published history: keys, tracked columns and validity bounds."""
-        s = self.spec
-        part = self.store.read_partition(self.state, STATE_FLAG, "false")
-        if part is None:
-            schema = ", ".join([f"{k} string" for k in s.keys]
-                               + [f"{c} string" for c in s.columns]
-                               + [f"{s.start} bigint", f"{s.end} bigint"])
-            return self.spark.createDataFrame([], schema)
-        return part.select(*s.keys, *(F.col(s.start).alias(c) if c == s.sequence else F.col(c)
-                                      for c in s.columns), s.start, s.end)
+        return self.store.read(self.name)
