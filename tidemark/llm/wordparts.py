@@ -11,7 +11,6 @@ remembers where nothing goes on, so no place is given up twice.
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -49,11 +48,11 @@ class PieceEncoder:
         self.ids = {self.model.id_to_piece(i): np.int32(i).tobytes()
                     for i in range(self.model.get_piece_size()) if not any(f(i) for f in special)}
         self.score = {piece: self.model.get_score(self.model.piece_to_id(piece)) for piece in self.ids}
-        # Over reversed texts, the matches that end at a place begin there in the text.
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
-            self.automaton.add_word(piece[::-1], piece)
+            self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
+        self.longest_piece = max(map(len, self.ids))
         # A word ends where no merge goes on: after a letter with something else behind it. The
         # few letters that some piece holds before something else count as signs.
         signs = ""
@@ -98,19 +97,21 @@ class PieceEncoder:
         """The longest beginning that is a piece or one character; empty if there is none."""
         return next((piece[:n] for n in range(len(piece) - 1, 0, -1) if n == 1 or piece[:n] in self.score), "")
 
+    def longest(self, text: str, at: int) -> str:
+        """The longest piece that begins at a place, or the character there."""
+        for end, piece in self.automaton.iter_long(text, at, min(len(text), at + self.longest_piece)):
+            if end - len(piece) + 1 == at:
+                return piece
+            break
+        return text[at:at + 1]
+
     def pieces(self, text: str) -> list[str]:
         """The pieces of a normalised text."""
-        size, seen = len(text), -1
-        longest = list(text)
-        for end, piece in self.automaton.iter(text[::-1]):
-            if end != seen:  # the first match at a place is the longest
-                longest[-1 - end] = piece
-                seen = end
-        longest.append("")
+        size = len(text)
         goes_on = bytearray(b"\xff") * (size // 8 + 1)
-        after, shorter = self.after, self.shorter
+        after, shorter, longest = self.after, self.shorter, self.longest
         found: list[str] = []
-        at, fits, piece = 0, after[""], longest[0]
+        at, fits, piece = 0, after[""], longest(text, 0) if text else ""
         while at < size:
             while piece:
                 if fits[piece]:
@@ -120,7 +121,8 @@ class PieceEncoder:
                 piece = shorter[piece]
             if piece:
                 found.append(piece)
-                at, fits, piece = end, after[piece], longest[end]
+                at, fits = end, after[piece]
+                piece = longest(text, at) if at < size else ""
             else:
                 goes_on[at >> 3] &= ~(1 << (at & 7))
                 piece = found.pop()
