@@ -30,6 +30,7 @@ CASES = {
     "customers_history_incremental": "customer_history",
     "orders_curated": "revenue_by_current_tier",
     "orders_curated_incremental": "revenue_by_current_tier",
+    "customers_history_bitemporal": "customer_history_on_two_axes",
     "retail_refresh": "revenue_by_current_tier",
     "orders_clean_stream": "clean_orders",
     "orders_curated_as_shipped": "revenue_by_tier_all_versions",

@@ -35,6 +35,13 @@ def edges_reached(edges: list[int], value: Column, first: Column, count: Column)
         at + step).otherwise(at))
 
 
+def next_edge(edges: list[int], value: Column) -> Column:
+    """The smallest of the ascending ``edges`` above ``value``, null if there is none."""
+    return F.when(value.isNotNull(), F.get(
+        F.split(F.lit(",".join(map(str, edges))), ",").cast("array<bigint>"),
+        edges_reached(edges, value, F.lit(0), F.lit(len(edges))).cast("int")))
+
+
 def holds(predicate: str | Column) -> Column:
     """True where a rule predicate is true; false where it is false or null."""
     expr = F.expr(predicate) if isinstance(predicate, str) else predicate

@@ -11,6 +11,11 @@ Input rules: a null key or sequence, or two events with the same key and sequenc
 different content, make the history undefined and fail the run. Exact repeats count
 once. The checks are collected in the same pass that writes the result.
 
+Two kinds of feed need more. Where updates carry only the columns that changed, a null in
+``unchanged_when_null`` takes the latest value among the key's earlier events, back to the last
+delete. Where events without a key empty the whole table, ``truncate_when`` tells them; each
+closes every version that is open at its sequence.
+
 The ordering is one shuffle by key; hot keys are split into sequence blocks
 (``tidemark.operators.skew``) so no single task sorts an unbounded key.
 """
@@ -25,11 +30,12 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, MapType
 
-from tidemark.functions.columns import holds
-from tidemark.operators.skew import BLOCK, SkewPolicy, find_hot_keys, with_blocks
+from tidemark.functions.columns import holds, next_edge
+from tidemark.operators.skew import BLOCK, HotKeys, SkewPolicy, find_hot_keys, with_blocks
 
 DELETED = "_deleted"
 NEXT = "_next"
+_NOW = "_now_"  # a column with nulls that mean "unchanged" filled in
 
 
 @dataclass(frozen=True)
@@ -39,7 +45,9 @@ class ChangeSpec:
     ``delete_when`` is an SQL predicate over the columns named here; an event is a delete
     only where it is true. ``columns`` are kept in the history. ``left_out`` are not, but
     events with the same key and sequence must agree in them too. Other columns of the
-    feed are not read. ``start`` and ``end`` name the validity bounds.
+    feed are not read. ``start`` and ``end`` name the validity bounds. ``truncate_when`` is a
+    predicate like ``delete_when``; as every truncate empties the table, they are taken to be
+    few, and their sequences are gathered.
     """
 
     keys: tuple[str, ...]
@@ -49,6 +57,12 @@ class ChangeSpec:
     left_out: tuple[str, ...] = ()
     start: str = "__START_AT"
     end: str = "__END_AT"
+    unchanged_when_null: tuple[str, ...] = ()
+    truncate_when: str | None = None
+
+    def filled(self, column: str) -> str:
+        """Where sequenced changes hold the value of a column that the history shows."""
+        return _NOW + column if column in self.unchanged_when_null else column
 
     @property
     def payload(self) -> list[str]:
@@ -63,8 +77,8 @@ class ChangeFeedError(ValueError):
 
 class SequencedChanges:
     """Distinct events per key in sequence order, deletes included, each with the
-    sequence of the key's next event. ``frame`` has the keys, the payload columns, the
-    sequence, ``_deleted`` and ``_next``."""
+    sequence of the key's next event or truncate. ``frame`` has the keys, the payload columns,
+    the sequence, ``_deleted`` and ``_next``, and the filled columns."""
 
     def __init__(self, frame: DataFrame, spec: ChangeSpec, observation: Observation):
         self.frame = frame
@@ -86,18 +100,65 @@ class SequencedChanges:
         """One row per version: keys, tracked columns and the validity bounds."""
         s = self.spec
         return (self.frame.filter(~F.col(DELETED))
-                .select(*s.keys, *s.columns, F.col(s.sequence).alias(s.start),
-                        F.col(NEXT).alias(s.end)))
-
-
-def sequence_changes(events: DataFrame, spec: ChangeSpec,
-                     skew: SkewPolicy | None = None) -> SequencedChanges:
-    """Order the events of each key by sequence and link each to the next one."""
+                .select(*s.keys, *(F.col(s.filled(c)).alias(c) for c in s.columns),
+                        F.col(s.sequence).alias(s.start), F.col(NEXT).alias(s.end)))
+
+
+def _truncates(events: DataFrame, spec: ChangeSpec) -> list[int]:
+    """The ascending sequences of the events that empty the table."""
+    if not isinstance(events.schema[spec.sequence].dataType, IntegralType):
+        raise ValueError("truncates need an integral sequence")
+    found = {row[0] for row in events.filter(holds(spec.truncate_when)).select(
+        F.col(spec.sequence).cast("long")).distinct().collect()}
+    if None in found:
+        raise ChangeFeedError("truncate events have a null sequence")
+    return sorted(found)
+
+
+def _filled(linked: DataFrame, events: DataFrame, spec: ChangeSpec, hot: HotKeys | None,
+            truncates: list[int]) -> DataFrame:
+    """``linked`` with the filled columns: the latest value up to each event that is not null,
+    unless the key was deleted or the table emptied since. ``events`` are in blocks too."""
+    keys, seq = list(spec.keys), spec.sequence
+    # A delete counts as the latest value, so nothing before it is found.
+    marks = {spec.filled(c): F.when(
+        holds(spec.delete_when), F.struct(F.lit(None).cast(events.schema[c].dataType).alias("value"),
+                                          F.col(seq).alias("at"))).when(
+        F.col(c).isNotNull(), F.struct(F.col(c).alias("value"), F.col(seq).alias("at")))
+        for c in spec.unchanged_when_null}
+    upto = Window.partitionBy(*keys, BLOCK).orderBy(seq)
+    out = linked.withColumns({name: F.last(mark, ignorenulls=True).over(upto) for name, mark in marks.items()})
+    if hot is not None:
+        ends = events.join(hot.frame.select(*keys), keys, "left_semi").groupBy(*keys, BLOCK).agg(
+            *(F.max_by(mark, F.when(mark.isNotNull(), F.col(seq))).alias(name) for name, mark in marks.items()))
+        earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+        before = hot.grid().join(ends, keys + [BLOCK], "left").select(
+            *keys, BLOCK, *(F.last(name, ignorenulls=True).over(earlier).alias(f"{name}_before") for name in marks))
+        out = out.join(before, keys + [BLOCK], "left").withColumns(
+            {name: F.coalesce(F.col(name), F.col(f"{name}_before")) for name in marks})
+    if truncates:
+        out = out.withColumns({name: F.when(
+            next_edge(truncates, F.col(name)["at"]).eqNullSafe(next_edge(truncates, F.col(seq))), F.col(name))
+            for name in marks})
+    return out.withColumns({name: F.col(name)["value"] for name in marks})
+
+
+def sequence_changes(events: DataFrame, spec: ChangeSpec, skew: SkewPolicy | None = None,
+                     earliest: str | None = None) -> SequencedChanges:
+    """Order the events of each key by sequence and link each to the next one.
+
+    ``earliest`` names a column to add, with its smallest value among the copies of an event.
+    """
     skew = skew or SkewPolicy()
+    truncates: list[int] = []
+    if spec.truncate_when:
+        truncates = _truncates(events, spec)
+        events = events.filter(~holds(spec.truncate_when))
     keys, seq, cols = list(spec.keys), spec.sequence, spec.payload
     # Maps can't be compared; their sorted entries can.
     maps = [c for c in cols if isinstance(events.schema[c].dataType, MapType)]
-    ev = events.select(*keys, *cols, seq).withColumns(
+    more = [earliest] if earliest else []
+    ev = events.select(*keys, *cols, seq, *more).withColumns(
         {c: F.sort_array(F.map_entries(c)) for c in maps})
 
     hot = None
@@ -111,11 +172,11 @@ def sequence_changes(events: DataFrame, spec: ChangeSpec,
     grouped = (ev.repartition(*keys, BLOCK)
                .groupBy(*keys, BLOCK, seq)
                .agg(F.min(content).alias("_lo"), F.max(content).alias("_hi"),
-                    F.count(F.lit(1)).alias("_copies")))
+                    F.count(F.lit(1)).alias("_copies"), *(F.min(c).alias(c) for c in more)))
     in_block = Window.partitionBy(*keys, BLOCK).orderBy(seq)
     linked = grouped.select(
         *keys, BLOCK, seq, *[(F.map_from_entries(F.col("_lo")[c]) if c in maps else F.col("_lo")[c])
-                             .alias(c) for c in cols], F.col("_copies"),
+                             .alias(c) for c in cols], *more, F.col("_copies"),
         (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("_conflict"),
         F.lead(seq).over(in_block).alias(NEXT))
 
@@ -134,6 +195,11 @@ def sequence_changes(events: DataFrame, spec: ChangeSpec,
         linked = (linked.join(following, keys + [BLOCK], "left")
                   .withColumn(NEXT, F.coalesce(F.col(NEXT), F.col("_next_block"))))
 
+    if spec.unchanged_when_null:
+        linked = _filled(linked, ev, spec, hot, truncates)
+    if truncates:
+        linked = linked.withColumn(NEXT, F.least(F.col(NEXT), next_edge(truncates, F.col(seq))))
+
     nulls = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys] + [
         F.col(seq).isNull()])
     observation = Observation(f"changes_{uuid.uuid4().hex}")
@@ -141,7 +207,8 @@ def sequence_changes(events: DataFrame, spec: ChangeSpec,
         observation, F.count_if(nulls).alias("null_keys"),
         F.count_if(F.col("_conflict")).alias("conflicts"),
         F.coalesce(F.sum("_copies"), F.lit(0)).alias("events"))
-    frame = checked.select(*keys, *cols, seq, holds(spec.delete_when).alias(DELETED), F.col(NEXT))
+    frame = checked.select(*keys, *cols, seq, *more, holds(spec.delete_when).alias(DELETED), F.col(NEXT),
+                           *map(spec.filled, spec.unchanged_when_null))
     return SequencedChanges(frame, spec, observation)
 
 

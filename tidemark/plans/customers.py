@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import is_delete
+from tidemark.operators.bitemporal import two_axis_history
 from tidemark.operators.scd2 import (
     current_versions,
     integrity_violations,
@@ -83,6 +84,13 @@ def customers_history_as_landed(t: RetailTables, landed_by: datetime) -> DataFra
                            skew=t.skew)
 
 
+def customers_history_bitemporal(t: RetailTables) -> DataFrame:
+    """The history of every landing time at once: ``known_from`` and ``known_until`` tell when a
+    row was part of it, so any past state of knowledge is a filter."""
+    history, changes = two_axis_history(t.change_feed(), CUSTOMER_CHANGES, "landed_at", t.skew)
+    return t.store.replace("customers_history_bitemporal", history, check=changes.check)
+
+
 def tier_transitions(t: RetailTables) -> DataFrame:
     """Moves between consecutive versions of a customer, per (from_tier, to_tier): the
     number of moves and of customers making them. A version's successor is the one

@@ -135,6 +135,10 @@ def customers_history_as_landed(spark: SparkSession, source_dir: str,
     return customers.customers_history_as_landed(_tables(spark, source_dir), utc(landed_by))
 
 
+def customers_history_bitemporal(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.customers_history_bitemporal(_tables(spark, source_dir))
+
+
 # -- attribution --------------------------------------------------------------
 
 def orders_with_current_tier(spark: SparkSession, source_dir: str) -> DataFrame:

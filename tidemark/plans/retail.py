@@ -77,9 +77,9 @@ def publish_clean(store: TableStore, lines: DataFrame, name: str = "orders_clean
 
 
 def publish_history(store: TableStore, events: DataFrame, name: str = "customers_history",
-                    skew: SkewPolicy | None = None) -> DataFrame:
+                    skew: SkewPolicy | None = None, spec: ChangeSpec = CUSTOMER_CHANGES) -> DataFrame:
     """Build the customer history from change events, check the input rules and publish."""
-    changes = sequence_changes(events, CUSTOMER_CHANGES, skew)
+    changes = sequence_changes(events, spec, skew)
     return store.replace(name, changes.history(), check=changes.check)
 
 

@@ -54,6 +54,8 @@ class IncrementalHistory:
 
     def __init__(self, spark: SparkSession, store: TableStore, spec: ChangeSpec,
                  name: str = "customers_history", skew: SkewPolicy | None = None, buckets: int = 32):
+        if spec.truncate_when:
+            raise ValueError("truncates concern every bucket; build such a history at once")
         self.spark = spark
         self.store = store
         self.spec = spec
@@ -72,8 +74,8 @@ class IncrementalHistory:
         query.awaitTermination()
         if self.store.snapshot(self.name) is None:
             self.store.replace(self.name, self._published(self.spark.createDataFrame([], feed.schema).select(
-                "*", F.col(self.spec.sequence).alias(self.spec.start),
-                F.col(self.spec.sequence).alias(self.spec.end))))
+                "*", F.col(self.spec.sequence).alias(self.spec.start), F.col(self.spec.sequence).alias(self.spec.end),
+                *(F.col(c).alias(self.spec.filled(c)) for c in self.spec.unchanged_when_null))))
         return self.history()
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -94,7 +96,8 @@ class IncrementalHistory:
         changes = sequence_changes(merged, s, self.skew)
         rebuilt = changes.frame.select(
             *keys, *s.payload, F.col(s.sequence).alias(s.start),
-            F.col(NEXT).alias(s.end), F.col(DELETED).alias(STATE_FLAG))
+            F.col(NEXT).alias(s.end), F.col(DELETED).alias(STATE_FLAG),
+            *map(s.filled, s.unchanged_when_null))
         state = rebuilt if untouched is None else untouched.unionByName(rebuilt)
         self.store.replace_buckets(
             self.state, state.select("*", bucket_of(keys, self.buckets)), BUCKET, numbers, version=batch_id,
@@ -111,7 +114,7 @@ class IncrementalHistory:
 
     def _published(self, state: DataFrame, *more: Column) -> DataFrame:
         s = self.spec
-        return state.select(*s.keys, *(F.col(s.start).alias(c) if c == s.sequence else F.col(c)
+        return state.select(*s.keys, *(F.col(s.start if c == s.sequence else s.filled(c)).alias(c)
                                        for c in s.columns), s.start, s.end, *more)
 
     def history(self) -> DataFrame:
