@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tidemark.llm.spans import Span, digest, outside, written
+from tidemark.llm.spans import Span, clear_of, digest, outside, written
 
 KINDS = ("assign", "access", "hex", "novel")
 
@@ -122,9 +122,8 @@ def strings_near_sensitive_words(text: str, reach: int) -> list[tuple[int, int]]
 def novel_strings(text: str, meter: NoveltyMeter, taken: list[Span], least: float,
                   reach: int) -> list[Span]:
     """Incompressible strings near sensitive words, and in one block with such strings."""
-    free = [span for start, end in strings_near_sensitive_words(text, reach)
-            for span in outside([("novel", start, end)], taken)]
-    return outside([(kind, start, end) for kind, start, end in free
+    free = clear_of(strings_near_sensitive_words(text, reach), taken)
+    return outside([("novel", start, end) for start, end in free
                     if meter.novelty(text[max(0, start - 500):start], text[start:end],
                                      text[end:end + 500]) >= least], [])
 

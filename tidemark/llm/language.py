@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 DIMENSIONS = 512
 UNKNOWN = "und"
 _SLICE_CHARS = 500_000
+_BOUND_AT_ONCE = 16_384
 
 
 def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -62,12 +63,17 @@ class TextEncoder:
         n = len(letters)
         grams, gram = distinct((small[:-2] * n + small[1:-1]) * n + small[2:])
         inside = owner[:-2] == owner[2:]
-        counts = np.bincount(owner[:-2][inside] * len(grams) + gram[inside],
-                             minlength=len(texts) * len(grams)).reshape(len(texts), -1)
+        owner, gram = owner[:-2][inside], gram[inside]
         own = np.stack([self.letter_vector(int(c)) for c in letters])
-        bound = (np.roll(own, 2, 1)[grams // (n * n)] * np.roll(own, 1, 1)[grams // n % n]
-                 * own[grams % n])
-        sums = counts.astype(np.float32) @ bound.astype(np.float32)
+        sums = np.zeros((len(texts), DIMENSIONS), np.float32)
+        # A script with thousands of letters has too many trigrams to bind all at once.
+        for first in range(0, len(grams), _BOUND_AT_ONCE):
+            some = grams[first:first + _BOUND_AT_ONCE]
+            here = slice(None) if len(grams) == len(some) else (gram >= first) & (gram < first + len(some))
+            counts = np.bincount(owner[here] * len(some) + gram[here] - first,
+                                 minlength=len(texts) * len(some)).reshape(len(texts), -1)
+            bound = (np.roll(own, 2, 1)[some // (n * n)] * np.roll(own, 1, 1)[some // n % n] * own[some % n])
+            sums += counts.astype(np.float32) @ bound.astype(np.float32)
         return sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
 
 

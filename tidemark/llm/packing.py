@@ -8,7 +8,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,20 +26,23 @@ class WordTokenizer:
 
     Such a tokenizer splits at white space and between letters and other signs, so the ids of
     a text are those of its runs without spaces, in order. Ids are remembered, and plain words
-    go straight to the tokenizer's model. The memory is emptied at ``limit`` entries.
+    go straight to the tokenizer's model. The memory is emptied at ``limit`` entries. Texts
+    that name a special token have its id there, so they are encoded as a whole.
     """
 
     def __init__(self, definition: str, limit: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are plain text
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.limit = limit
         self.known: dict[str, bytes] = {}
 
     def ids(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
+        if any(name in text for name in self.special):
+            return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
         runs = text.replace("\n", " ").split(" ")
         if len(self.known) > self.limit:
             self.known.clear()
@@ -168,12 +170,12 @@ def pack(pieces: DataFrame, capacity: int = 4096, group_rows: int = 100_000) ->
     pieces = pieces.checkpoint()
     groups = max(1, math.ceil(pieces.count() / group_rows))
 
-    def pack_group(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    def pack_group(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
         bins, offsets = best_two_fit(rows["length"].to_numpy(), capacity)
-        return rows.assign(sequence_id=(key[0] << 32) + bins, offset=offsets)[
-            ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]]
+        return rows.drop_columns("_group").append_column(
+            "sequence_id", pa.array((key[0].as_py() << 32) + bins)).append_column("offset", pa.array(offsets))
 
     dealt = pieces.withColumn(
         "_group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)))
-    return dealt.groupBy("_group").applyInPandas(
+    return dealt.groupBy("_group").applyInArrow(
         pack_group, PIECE_SCHEMA + ", sequence_id long, offset long")

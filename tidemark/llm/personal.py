@@ -128,9 +128,13 @@ _HOST = (r"(?!www\.)(?:[\w-]+\.)+(?!(?:html?|php|txt|json|xml|ya?ml|js|css|csv|l
 _DISGUISE = re.compile(
     rf"(?P<hidden>[\xad​-‍⁠﻿]+)"
     rf"|(?P<number>\b(?:{_NUMBER_WORD})(?:[ -](?:{_NUMBER_WORD})){{2,}}[ -](?:{_DIGIT_WORD})\b|{_BESIDE_DIGITS})"
-    rf"|(?P<at>{_BRACKETED % '(?:at|@)'}|(?<=\w) at (?=[\w.-]+(?:{_DOT}))"
-    rf"|(?<=[0-9]) at (?=[\w-]+\.[a-z])|(?<=\w) at (?={_HOST}))"
+    rf"|(?P<at>{_BRACKETED % '(?:at|@)'}|(?<=\w) at (?=[\w.-]+(?:{_DOT})))"
+    rf"|(?P<maybe>(?<=\w) at (?={_HOST}))"
     rf"|(?P<dot>{_DOT})", re.IGNORECASE)
+# "at" before an ordinary host is an address after a name that is no plain word, or after a
+# word about mail; "read more at" a site is none.
+_MAILBOX = re.compile(r"(?=[\w.+-]*[^\W\d_])[\w+-]+[\d._+-][\w.+-]*$|\b(?:e-?mail|mail|write|contact|reach|send"
+                      r"|address|schreib|correo|courriel)\w*\b[^.!?\n]{0,30}\b[\w+-]+$", re.IGNORECASE)
 _SIGN_CUE = re.compile(r"[\[({<]\s?(?:[aA][tT]|[dD][oO][tT]|[@.])\s?[\])}>]")
 _AT_CUE = re.compile(r" at [\w-]+\.\w")
 _NUMBER_CUE = re.compile(rf"[0-9+)][ .-]?(?:{_NUMBER_WORD})\b")
@@ -173,12 +177,14 @@ def undisguised(text: str) -> tuple[str, list[tuple[int, int, int, bool]]]:
             length += len(part)
 
     for m in _DISGUISE.finditer(text):
+        if m.lastgroup == "maybe" and not _MAILBOX.search(text[max(0, m.start() - 80):m.start()]):
+            continue
         write(text[done:m.start()], done, m.start(), True)
         if m.lastgroup == "number":
             for word in _WORD.finditer(text, *m.span()):
                 write(_WRITTEN_AS[word[0].lower()], *word.span(), False)
         elif m.lastgroup != "hidden":
-            write({"at": "@", "dot": "."}[m.lastgroup], *m.span(), False)
+            write({"at": "@", "maybe": "@", "dot": "."}[m.lastgroup], *m.span(), False)
         done = m.end()
     write(text[done:], done, len(text), True)
     return "".join(parts), segments

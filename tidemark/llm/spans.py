@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 from bisect import bisect_left
 from collections.abc import Iterable
+from itertools import accumulate
 
 Span = tuple[str, int, int]  # kind, start, end; code points, end exclusive
 
@@ -30,6 +31,19 @@ def outside(new: Iterable[Span], taken: list[Span]) -> list[Span]:
     return kept
 
 
+def clear_of(spans: Iterable[tuple[int, int]], taken: Iterable[Span]) -> list[tuple[int, int]]:
+    """The spans that overlap none of ``taken``."""
+    taken = sorted((start, end) for _, start, end in taken)
+    starts = [start for start, _ in taken]
+    reach = list(accumulate((end for _, end in taken), max))
+
+    def free(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return not before or reach[before - 1] <= start
+
+    return [span for span in spans if free(*span)]
+
+
 def beyond(new: Iterable[Span], known: Iterable[Span]) -> list[Span]:
     """The new spans that no known one of their kind covers; known ones of a kind are disjoint."""
     known = sorted(known)
