@@ -39,7 +39,7 @@ class Memory(dict):
 class PieceEncoder:
     """Encodes texts with a SentencePiece model; remembers about ``limit`` words and pairs."""
 
-    def __init__(self, model: bytes, limit: int = 300_000):
+    def __init__(self, model: bytes, limit: int = 600_000):
         import ahocorasick
         from sentencepiece import SentencePieceProcessor
 
@@ -171,7 +171,8 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
 
         processor = SentencePieceProcessor(model_proto=model.value)
         for batch in batches:
-            texts = [processor.decode(ids.as_py() or []) for ids in batch["ids"]]
+            texts = [processor.decode(ids.values.to_numpy().tolist() if ids.is_valid else [])
+                     for ids in batch["ids"]]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["ids"], pa.array(texts, pa.string())],
                 names=["doc_id", "ids", "text"])
