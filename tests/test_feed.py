@@ -79,3 +79,13 @@ def test_late_orders_and_repeated_lines(spark, scratch):
     for block in (1_000_000, 2):  # with the smaller one, sequences are cut into ranges
         got = rows(deliveries.late_landed_orders(t, block), "order_id", "late_microseconds", "lines", "revenue")
         assert got == [(1, 5 * 3_600_000_000, 2, 5.0)]
+
+
+def test_row_counts_of_every_table(spark, scratch):
+    t = tables(spark, write_source(
+        spark, scratch, [order(1, "C1", 1, "2.00"), order(1, "C1", 1, "2.00"), order(None, "C1", 1, "2.00")],
+        [change("C1", "Gold", "Rome", "INSERT", 1), change("C1", "Gold", "Pisa", "UPDATE", 2),
+         change("C2", "Gold", "Rome", "INSERT", 1), change("C2", "Gold", "Rome", "DELETE", 2)]))
+    assert dict(rows(feed.table_row_counts(t))) == {
+        "orders_source": 3, "customers_cdf": 4, "orders_raw": 3, "orders_clean": 2, "customers_history": 3,
+        "customers_current": 1, "orders_curated": 1}
