@@ -7,6 +7,7 @@ import hashlib
 import itertools
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -75,6 +76,14 @@ def test_repeated_passages(spark):
     assert {r["doc_id"]: r["n_removed"] for r in odd} == {4: 38, None: 40}
 
 
+def connected(pairs, n=40):
+    root = list(range(n))
+    for a, b in pairs:
+        low, high = sorted((root[a], root[b]))
+        root = [low if r == high else r for r in root]
+    return root
+
+
 def near_components(texts, percent=85):
     sets = []
     for text in texts:
@@ -109,6 +118,52 @@ def test_short_texts_meet_longer_ones_whose_sketch_is_cut(spark):
     assert {r["doc_id"]: r["component_id"] for r in rows} == {i: i - i % 2 for i in range(120)}
 
 
+def pages_of_one_template(n, varying=11):
+    """Made-up pages of 200 words that differ in a few places; too few words to be similar."""
+    r, pages = random.Random(6), []
+    for _ in range(n):
+        page = [f"frame{i}" for i in range(200)]
+        for i in range(varying):
+            page[9 + 17 * i] = f"v{r.randrange(10**9)}"
+        pages.append(" ".join(page))
+    return pages
+
+
+def test_pages_of_one_template_take_linear_time():
+    seconds = []
+    for n in (1000, 10_000):
+        sets = [neardup.shingles(page.encode()) for page in pages_of_one_template(n)]
+        start = time.process_time()
+        assert neardup.similar_pairs(np.arange(n), sets, 85) == []
+        seconds.append(time.process_time() - start)
+    assert seconds[1] < 40 * seconds[0]
+
+
+def test_links_connect_all_similar_sets():
+    for seed in range(60):
+        r = random.Random(seed)
+        base, sets = [r.getrandbits(63) for _ in range(60)], []
+        for _ in range(40):
+            own = base[:r.choice([9, 10, 30, 60])]
+            kept = [v for v in own if r.random() < r.choice([0.9, 0.97, 1])] or own
+            sets.append({*kept, *(r.getrandbits(63) for _ in range(r.randrange(4)))})
+        similar = [(a, b) for a, b in itertools.combinations(range(40), 2)
+                   if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+        arrays = [np.array(sorted(s), np.uint64) for s in sets]
+        found = neardup.similar_pairs(np.arange(40), arrays, 85)
+        assert {tuple(sorted(map(int, pair))) for pair in found} <= set(similar)
+        assert connected(found) == connected(similar)
+
+
+def test_families_larger_than_a_task(spark):
+    pages = pages_of_one_template(150)
+    copies = [pages[0] + f" end{i}" for i in range(150)]  # similar to the first page and each other
+    texts = pages + copies
+    rows = neardup.near_duplicates(docs(spark, texts), task_shingles=3000).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == {
+        i: i if i < 150 else 0 for i in range(300)}
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(9)] + [(None, 3)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long"))
