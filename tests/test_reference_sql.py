@@ -50,6 +50,9 @@ CASES = {
     "late_change_events": "overtaken_change_events",
     "table_row_counts": "stage_row_counts",
     "tier_transitions": "tier_moves",
+    "order_bursts": "bursts_of_orders",
+    "order_bursts_stream": "bursts_of_orders",
+    "orders_around_tier_change": "orders_near_tier_changes",
 }
 
 
@@ -82,3 +85,11 @@ def test_job_matches_reference_sql(spark, data_root, job):
     assert df.columns == cols
     got = Counter(tuple(norm(v) for v in r) for r in df.collect())
     assert got == Counter(tuple(norm(v) for v in r) for r in want)
+
+
+def test_active_customers_are_within_five_percent(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    got = {(r["day"], r["tier"]): r["customers"] for r in jobs.active_customers(spark, folder).collect()}
+    _, want = expected(folder, reference_sql("active_customers_in_28_days"))
+    assert got.keys() == {(day, tier) for day, tier, _ in want}
+    assert all(abs(got[day, tier] - n) <= 0.05 * n for day, tier, n in want)

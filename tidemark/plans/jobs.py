@@ -7,9 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import attribution, customers, deliveries, feed, refresh, restated, rules
+from tidemark.plans import activity, attribution, customers, deliveries, feed, refresh, restated, rules
 from tidemark.plans.retail import RetailTables, utc
 from tidemark.sources.readers import source_table
+from tidemark.streaming.bursts import OrderBurstsStream
 from tidemark.streaming.feed import drain, register_change_feed
 from tidemark.streaming.gold import IncrementalGold
 from tidemark.streaming.history import IncrementalHistory
@@ -94,6 +95,13 @@ def orders_clean_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return CleanOrdersStream(spark, t.store).run(orders)
 
 
+def order_bursts_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bursts of orders after one triggered run over the order feed."""
+    t = _tables(spark, source_dir)
+    orders = stream_parquet(spark, source_table(source_dir, "orders_source"), ORDERS_SOURCE)
+    return OrderBurstsStream(spark, t.store).run(orders)
+
+
 # -- customer dimension -------------------------------------------------------
 
 def customers_current(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -177,6 +185,20 @@ def reconcile_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
     return attribution.reconcile_attribution(_tables(spark, source_dir))
 
 
+# -- activity -----------------------------------------------------------------
+
+def order_bursts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.order_bursts(_tables(spark, source_dir))
+
+
+def orders_around_tier_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.orders_around_tier_change(_tables(spark, source_dir))
+
+
+def active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.active_customers(_tables(spark, source_dir))
+
+
 # -- rules and feed diagnostics -----------------------------------------------
 
 def apply_quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
