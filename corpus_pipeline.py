@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.llm import exact, language, mixing, neardup, packing, queries
 from tidemark.session import shared_root
@@ -20,13 +21,27 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop texts in which no language can be told: null ones and those without letters."""
-    found = language.identify(docs, language.learn_profiles(docs))
-    return _without(docs, found.filter(f"lang_pred = '{language.UNKNOWN}'"))
+    """Drop texts in which no language can be told, and name the language of the others.
+
+    Null texts and those without letters go. Where ``lang`` is null it is set to the language
+    found; a given one stays.
+    """
+    shared_root(spark)
+    found = language.identify(docs, language.learn_profiles(docs)).checkpoint()
+    unnamed = docs.filter("lang is null").select("doc_id")
+    named = found.join(unnamed, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("lang_pred").alias("_found"))
+    kept = _without(docs, found.filter(f"lang_pred = '{language.UNKNOWN}'"))
+    return kept.join(named, "doc_id", "left").withColumn("lang", F.coalesce("lang", "_found")).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    return _without(docs, exact.exact_copies(docs).filter("not kept"))
+    """Keep the document with the smallest id of each text.
+
+    Where an id is repeated, only its rows with a copied text go.
+    """
+    dropped = exact.exact_copies(docs).filter("not kept").select("doc_id", F.col("text_sha256").alias("_digest"))
+    digest = F.sha2(exact.single_spaced(F.col("text")), 256)
+    return docs.withColumn("_digest", digest).join(dropped, ["doc_id", "_digest"], "left_anti").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -42,6 +57,7 @@ def mix_kinds(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Cut the documents into pieces and place these in sequences."""
     return packing.pack(packing.token_pieces(docs, queries.vocabulary_file()))
 
 
