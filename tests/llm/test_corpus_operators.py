@@ -241,3 +241,21 @@ def test_pipeline(spark, data_root):
         docs = kept.checkpoint()
     packed = corpus_pipeline.run(spark, folder)
     assert {r[0] for r in packed.select("doc_id").collect()} == {r[0] for r in docs.select("doc_id").collect()}
+
+
+def test_pipeline_stages_on_odd_documents(spark, data_root):
+    english, german = "the quick brown fox and the lazy dog ran home", "der schnelle Fuchs und der faule Hund liefen"
+    rows = [(1, english, "en", "a", 1), (2, german, "de", "a", 1), (3, f" {english} again".upper(), None, None, None),
+            (4, english.replace(" ", "  "), "en", "a", 1), (4, "another text of the repeated id", "en", "a", 1),
+            (5, None, "en", "a", 1), (6, "12 34", "en", "a", 1), (None, "a text without an id", "en", None, 0)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    docs = spark.createDataFrame(rows, schema)
+    known = corpus_pipeline.keep_known_languages(spark, docs, "").checkpoint()
+    assert sorted((r["doc_id"] or 0, r["lang"]) for r in known.collect()) == [
+        (0, "en"), (1, "en"), (2, "de"), (3, "en"), (4, "en"), (4, "en")]
+    single = corpus_pipeline.drop_exact_copies(spark, known, "")
+    assert sorted((r["doc_id"] or 0, r["text"][:7]) for r in single.collect()) == [
+        (0, "a text "), (1, "the qui"), (2, "der sch"), (3, " THE QU"), (4, "another")]
+    empty = spark.createDataFrame([], schema)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, empty, f"{data_root}/sf0.001").count() == 0
