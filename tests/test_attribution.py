@@ -100,3 +100,12 @@ def test_tier_transitions_on_seed(spark, scratch):
     from tidemark.plans.customers import tier_transitions
     t = tables(spark, write_source(spark, scratch, SEED_ORDERS, SEED_CHANGES))
     assert rows(tier_transitions(t)) == [("Silver", "Gold", 2, 2), ("Silver", "Silver", 1, 1)]
+
+
+def test_revenue_goes_to_the_tier_valid_at_the_order(spark, scratch):
+    lines = [order(1, "C1", 1, "1.00", seq=9), order(2, "C1", 1, "2.00", seq=10), order(3, "C1", 1, "4.00", seq=19),
+             order(4, "C1", 1, None, seq=20), order(5, "C1", 1, "8.00", seq=30), order(6, "C9", 1, "16.00", seq=15)]
+    t = tables(spark, write_source(spark, scratch, lines, [
+        change("C1", "Silver", "Leeds", "INSERT", 10), change("C1", "Gold", "Leeds", "UPDATE", 20),
+        change("C1", "Gold", "Leeds", "DELETE", 30)]))
+    assert rows(attribution.revenue_by_tier_as_of(t)) == [(None, 3, 25.0), ("Gold", 1, None), ("Silver", 2, 6.0)]

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from tests.helpers import change, order, rows, tables, write_source
 from tidemark.plans import customers, deliveries, feed
 from tidemark.functions.overtaking import count_overtaking
+from tidemark.streaming.feed import drain, register_change_feed
 
 
 def brute(seq, landed):
@@ -89,3 +90,13 @@ def test_row_counts_of_every_table(spark, scratch):
     assert dict(rows(feed.table_row_counts(t))) == {
         "orders_source": 3, "customers_cdf": 4, "orders_raw": 3, "orders_clean": 2, "customers_history": 3,
         "customers_current": 1, "orders_curated": 1}
+
+
+def test_change_feed_view_shows_every_event_unchanged(spark, scratch):
+    landed = [change("C1", "Gold", "Leeds", "UPDATE", 2), change("C1", None, None, "DELETE", 3)]
+    folder = write_source(spark, scratch, [], landed + landed[:1])
+    view = register_change_feed(spark, f"{folder}/customers_cdf.parquet", name="changes_seen")
+    assert view.isStreaming and spark.table("changes_seen").columns == view.columns
+    drained = drain(view, f"{scratch}/rows", f"{scratch}/progress")
+    assert rows(drained, "customer_id", "tier", "operation", "sequence_num") == [
+        ("C1", "Gold", "UPDATE", 2), ("C1", "Gold", "UPDATE", 2), ("C1", None, "DELETE", 3)]
