@@ -222,3 +222,13 @@ def test_integrity_check_splits_hot_keys(spark):
                                       skew=SkewPolicy(rows_per_task=6, sample_fraction=1.0)))
     assert plain == split
     assert any(r[1] == "overlap" for r in plain) and any(r[1] == "many_open" for r in plain)
+
+
+def test_rows_of_a_hot_key_are_not_gathered_to_find_their_blocks(spark, capsys):
+    df = spark.range(1000).selectExpr("if(id % 50 = 0, 'C2', 'C1') as customer_id", "id as at")
+    hot = find_hot_keys(df, ["customer_id"], ["at"], SkewPolicy(rows_per_task=100, sample_fraction=1.0))[0]
+    with_blocks(df, hot, ["customer_id"], "at").explain()
+    hot.rows_of(df).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("BroadcastHashJoin") == 2
+    assert "SortMergeJoin" not in plans

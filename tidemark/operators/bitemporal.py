@@ -39,7 +39,7 @@ def known_ends(seq: int, landed: int, stack: list[tuple[int, int]]) -> list[tupl
 
 def _carried_in(events: DataFrame, hot: HotKeys, keys: list[str], seq: str, landed: str) -> DataFrame:
     """For each block of a hot key, the events of later blocks that landed before all between."""
-    mine = events.join(hot.frame.select(*keys), keys, "left_semi")
+    mine = hot.rows_of(events)
     before = Window.partitionBy(*keys, BLOCK).orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
     leaders = mine.withColumn("_least", F.min(landed).over(before)).filter(
         F.col("_least").isNull() | (F.col(landed) < F.col("_least"))).select(*keys, BLOCK, seq, landed)
