@@ -122,3 +122,11 @@ def test_revenue_goes_to_the_tier_valid_at_the_order(spark, scratch):
         change("C1", "Silver", "Leeds", "INSERT", 10), change("C1", "Gold", "Leeds", "UPDATE", 20),
         change("C1", "Gold", "Leeds", "DELETE", 30)]))
     assert rows(attribution.revenue_by_tier_as_of(t)) == [(None, 3, 25.0), ("Gold", 1, None), ("Silver", 2, 6.0)]
+
+
+def test_reconciliation_publishes_the_clean_rows_once(spark, scratch):
+    t = tables(spark, write_source(spark, scratch, SEED_ORDERS, SEED_CHANGES))
+    assert attribution.reconcile_attribution(t).first()["clean_orders"] == 14
+    assert t.store.snapshot("orders_clean_lines")
+    assert t.store.snapshot("orders_clean") is None
+    assert t.orders_clean().columns == ["order_id", "customer_id", "quantity", "unit_price", "line_total"]
