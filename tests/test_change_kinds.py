@@ -113,3 +113,15 @@ def test_every_version_joined_by_tasks_of_bounded_output(spark):
     want += [(i, f"C{i}", None) for i in range(400, 500) if i != 401]
     assert Rows(tuple(r)[:3] for r in got) == want
     assert max(Counter(r.task for r in got).values()) <= 2000
+
+
+def test_every_version_joined_without_copying_the_versions_of_a_large_customer(spark, capsys):
+    facts = spark.range(400).selectExpr("id as order_id", "if(id < 390, 'C1', concat('C', id)) as customer_id")
+    versions = spark.range(51).selectExpr("if(id < 50, 'C1', 'C395') as customer_id", "id as start")
+    want = [(i, "C1", v) for i in range(390) for v in range(50)] + [(395, "C395", 50)]
+    want += [(i, f"C{i}", None) for i in range(390, 400) if i != 395]
+    for most, copied in ((500_000, False), (49, True)):
+        joined = attach_all_versions(facts, versions, ["customer_id"], ["start"], task_rows=2000, most_broadcast=most)
+        assert Rows(map(tuple, joined.collect())) == want
+        joined.explain()
+        assert ("Generate explode" in capsys.readouterr().out) == copied
