@@ -232,3 +232,9 @@ def test_rows_of_a_hot_key_are_not_gathered_to_find_their_blocks(spark, capsys):
     plans = capsys.readouterr().out
     assert plans.count("BroadcastHashJoin") == 2
     assert "SortMergeJoin" not in plans
+
+
+def test_history_shuffles_events_once(spark, capsys):
+    df = spark.createDataFrame(SEED_CHANGES, CUSTOMERS_CDF)
+    sequence_changes(df, CUSTOMER_CHANGES).history().explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
